@@ -1,0 +1,72 @@
+"""Append-only folders of replaceable units.
+
+A unit is everything one run wrote for one key (a ledger batch, an outbox
+snapshot, a stream micro-batch).  Each write goes to a new attempt folder
+``<root>/<key>=<value>/attempt=<seq>-<tag>``; readers take, per unit, the
+newest attempt that Spark committed (it has a ``_SUCCESS`` marker).  A retry
+therefore replaces the unit's rows without deleting anything, and a reader
+never sees a half-written attempt.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidings.session import list_dir, path_exists
+
+
+def _attempts(spark: SparkSession, unit_dir: str) -> list[str]:
+    names = [n for n in list_dir(spark, unit_dir) if n.startswith("attempt=")]
+    return [n for n in names if path_exists(spark, f"{unit_dir}/{n}/_SUCCESS")]
+
+
+def write_unit(df: DataFrame, root: str, key: str, value) -> str:
+    """Write ``df`` as the newest attempt of unit ``key=value`` below ``root``; returns its path."""
+    spark = df.sparkSession
+    unit_dir = f"{root.rstrip('/')}/{key}={value}"
+    seqs = [int(n.split("=", 1)[1].split("-", 1)[0]) for n in list_dir(spark, unit_dir)
+            if n.startswith("attempt=")]
+    seq = (max(seqs) + 1) if seqs else 1
+    path = f"{unit_dir}/attempt={seq:06d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def unit_values(spark: SparkSession, root: str, key: str) -> list[str]:
+    """Values of the units below ``root`` that have a committed attempt."""
+    out = []
+    for name in list_dir(spark, root):
+        if name.startswith(f"{key}=") and _attempts(spark, f"{root.rstrip('/')}/{name}"):
+            out.append(name.split("=", 1)[1])
+    return out
+
+
+def latest_paths(spark: SparkSession, root: str, key: str) -> dict[str, str]:
+    """Unit value -> path of its newest committed attempt."""
+    out = {}
+    for value in unit_values(spark, root, key):
+        unit_dir = f"{root.rstrip('/')}/{key}={value}"
+        out[value] = f"{unit_dir}/{max(_attempts(spark, unit_dir))}"
+    return out
+
+
+def read_units(spark: SparkSession, root: str, key: str, schema: T.StructType,
+               key_type: str = "long") -> DataFrame:
+    """All rows of the newest attempt of every unit, with the unit value as column ``key``.
+
+    Only folder names are listed on the driver; the chosen attempts are read
+    by one scan, and the unit value is taken from each file's path.
+    """
+    body = T.StructType([f for f in schema.fields if f.name != key])
+    names = schema.fieldNames() if key in schema.fieldNames() else [*body.fieldNames(), key]
+    paths = sorted(latest_paths(spark, root, key).values())
+    if not paths:
+        empty = spark.createDataFrame([], body)
+        return empty.withColumn(key, F.lit(None).cast(key_type)).select(*names)
+    df = spark.read.schema(body).parquet(*paths)
+    value = F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]+)/attempt=", 1)
+    return df.withColumn(key, value.cast(key_type)).select(*names)
