@@ -129,3 +129,15 @@ def local_text(seconds: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss
     if tz.upper() != "UTC":
         wall_utc = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc)
     return F.date_format(wall_utc, fmt)
+
+
+def day_of_seconds(seconds: Column) -> Column:
+    """The UTC date of unix seconds (exact floor division, independent of the session zone)."""
+    return F.date_from_unix_date(F.floor(seconds.cast("decimal(20,0)") / F.lit(86400)).cast("int"))
+
+
+def day_of_timestamp(ts: Column) -> Column:
+    """The UTC date of a timestamp, independent of the session zone."""
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(
+        F.floor(micros.cast("decimal(20,0)") / F.lit(86_400_000_000)).cast("int"))
