@@ -86,10 +86,20 @@ def _deliver_fn(receiver: Receiver):
     return deliver
 
 
+def _ship_by_value(receiver: Receiver) -> None:
+    # Executors then need only pandas, not this package, to run the receiver.
+    import sys
+    from pyspark import cloudpickle
+    for module in {sys.modules[__name__], sys.modules[type(receiver).__module__]}:
+        if module.__name__ != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
+
 def deliver_outbox(outbox_rows: DataFrame, receipts_root: str, receiver: Receiver,
                    max_parallel: int = 8) -> DataFrame:
     """Send every outbox row without a successful receipt; returns this round's receipts."""
     spark: SparkSession = outbox_rows.sparkSession
+    _ship_by_value(receiver)
     done = read_units(spark, receipts_root, "round", schemas.RECEIPT) \
         .filter(F.col("delivered")).select("key").distinct()
     pending = outbox_rows.join(done, "key", "left_anti").repartition(max_parallel, "key")
