@@ -1,10 +1,15 @@
 import os
+import time
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidings-tests-")
