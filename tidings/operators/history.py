@@ -54,7 +54,7 @@ def replay_alerts(rows: DataFrame, start=REPLAY_START, end=REPLAY_END, period_s:
 
 def alert_latency(alerts: DataFrame, messages: DataFrame) -> DataFrame:
     """Per replayed alert: seconds from the message to the poll that alerted it."""
-    times = messages.select("message_id", "date_ns").dropDuplicates(["message_id"])
+    times = messages.select("message_id", "date_ns").distinct()
     joined = alerts.join(times, "message_id")
     return joined.select(
         "message_id",
@@ -81,5 +81,5 @@ def superseded_matches(matches: DataFrame, alerts: DataFrame, span_start=SPAN_ST
     hi = int(to_instant(span_end).timestamp())
     t = unix_seconds("date_ns")
     inside = matches.select("message_id", "date_ns").filter((t >= lo) & (t < hi)) \
-        .dropDuplicates(["message_id"])
+        .distinct()
     return inside.join(alerts.select("message_id"), "message_id", "left_anti")

@@ -19,7 +19,7 @@ STEPS = ("update", "upgrade", "cleanup")
 def distinct_steps(run_steps: DataFrame, *cols: str) -> DataFrame:
     """One row per (run_id, step) with the requested columns (output excluded by default)."""
     wanted = cols or ("run_id", "host", "step", "started_at", "exit_code")
-    return run_steps.select(*wanted).dropDuplicates(["run_id", "step"])
+    return run_steps.select(*wanted).distinct()
 
 
 def failed(col: str = "exit_code"):

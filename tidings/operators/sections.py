@@ -98,15 +98,17 @@ def section_scan(run_steps: DataFrame, anywhere: bool = False) -> DataFrame:
     out = scanned.select(
         "run_id", "host", "started_at", "scan",
         kept.alias("kept"),
-        F.element_at("lines", 1).alias("first_line"),
+        F.try_element_at("lines", F.lit(1)).alias("first_line"),
     )
-    return out.dropDuplicates(["run_id"])
+    # Copies of a run's row give identical results: a hash distinct in batch,
+    # keyed state on run_id in a stream.
+    return out.dropDuplicates(["run_id"]) if out.isStreaming else out.distinct()
 
 
 def upgrade_runs(run_steps: DataFrame) -> DataFrame:
     """Runs that have an upgrade row (null output included): run_id, host, started_at."""
     return run_steps.filter(F.col("step") == "upgrade") \
-        .select("run_id", "host", "started_at").dropDuplicates(["run_id"])
+        .select("run_id", "host", "started_at").distinct()
 
 
 def extract_section(run_steps: DataFrame, anywhere: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ def ingest(batch: DataFrame, root: str, load_id: int) -> None:
     collapse to one row.  Retrying the same ``load_id`` replaces that load.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*schemas.MESSAGE.fieldNames()).dropDuplicates(["message_id"])
+    incoming = batch.select(*schemas.MESSAGE.fieldNames()).distinct()
     others = read_units(spark, root, _UNIT, _with_unit(schemas.MESSAGE)) \
         .filter(F.col(_UNIT) != load_id).select("message_id")
     held = others.join(incoming.select("message_id"), "message_id", "left_semi")

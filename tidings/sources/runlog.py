@@ -26,7 +26,7 @@ def scan_run_output(run_steps: DataFrame) -> DataFrame:
     before exploding; the aggregate combines map-side, which keeps a heavily
     repeated row from landing whole in one task.
     """
-    distinct = run_steps.select("run_id", "step", "output").dropDuplicates(["run_id", "step"])
+    distinct = run_steps.select("run_id", "step", "output").distinct()
     return distinct.select(
         "run_id", "step",
         F.posexplode(output_lines(F.col("output"))).alias("pos", "line"),
