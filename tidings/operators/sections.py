@@ -33,12 +33,11 @@ _MAX_COUNT = 2**62
 
 def _features(lines: Column) -> Column:
     def feat(x):
-        n = F.regexp_extract(x, _HEADER_COUNT, 1)
-        return F.struct(
-            x.rlike(HEADER).alias("h"),
-            F.coalesce(n.try_cast("bigint"), F.lit(_MAX_COUNT)).alias("n"),
-            x.contains("->").alias("a"),
-        )
+        # The prefix test is cheap and short-circuits the regex for most lines.
+        h = x.startswith("==> Upgrading ") & x.rlike(HEADER)
+        n = F.when(h, F.coalesce(F.regexp_extract(x, _HEADER_COUNT, 1).try_cast("bigint"),
+                                 F.lit(_MAX_COUNT)))
+        return F.struct(h.alias("h"), n.alias("n"), x.contains("->").alias("a"))
     return F.transform(lines, feat)
 
 
@@ -100,9 +99,14 @@ def section_scan(run_steps: DataFrame, anywhere: bool = False) -> DataFrame:
         kept.alias("kept"),
         F.try_element_at("lines", F.lit(1)).alias("first_line"),
     )
-    # Copies of a run's row give identical results: a hash distinct in batch,
-    # keyed state on run_id in a stream.
-    return out.dropDuplicates(["run_id"]) if out.isStreaming else out.distinct()
+    if out.isStreaming:
+        return out.dropDuplicates(["run_id"])
+    # Copies of a run's row give identical results, so any one is kept.  The
+    # scan results are aggregate outputs rather than grouping keys, which keeps
+    # later filters (a non-empty section, the rows an explode needs) above the
+    # aggregate instead of being pushed down and re-evaluating the scan.
+    packed = F.first(F.struct("host", "started_at", "scan", "kept", "first_line")).alias("r")
+    return out.groupBy("run_id").agg(packed).select("run_id", "r.*")
 
 
 def upgrade_runs(run_steps: DataFrame) -> DataFrame:
