@@ -46,7 +46,8 @@ def store_rows(messages: DataFrame, store) -> DataFrame:
     collapsed first, then each message gets one row per chat link (or one row
     with a null chat), the chat identifier and the handle address.
     """
-    rows = distinct_messages(messages)
+    keep = [c for c in messages.columns if c != "is_from_me"]
+    rows = distinct_messages(messages.select(*keep))
     rows = join_chat_links(rows, store.chat_message_join)
     rows = join_chats(rows, store.chat)
     rows = join_handles(rows, store.handle)

@@ -104,23 +104,22 @@ def scan_ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def inbound_only_job(spark: SparkSession, tables: str) -> DataFrame:
     msg = read_store(spark, tables).message
-    return distinct_messages(inbound_only(msg)).select("message_id", "handle_id", "date_ns")
+    return distinct_messages(inbound_only(msg).select("message_id", "handle_id", "date_ns"))
 
 
 def non_empty_text_job(spark: SparkSession, tables: str) -> DataFrame:
     msg = read_store(spark, tables).message
-    return distinct_messages(non_empty_text(msg)).select("message_id", "text")
+    return distinct_messages(non_empty_text(msg).select("message_id", "text"))
 
 
 def match_keywords_job(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     msg = read_store(spark, tables).message
-    return distinct_messages(match_keywords(msg, cfg.keywords)).select("message_id", "text")
+    return distinct_messages(match_keywords(msg, cfg.keywords).select("message_id", "text"))
 
 
 def within_lookback_job(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     msg = read_store(spark, tables).message
-    return distinct_messages(within_lookback(msg, cfg.now, cfg.lookback)) \
-        .select("message_id", "date_ns")
+    return distinct_messages(within_lookback(msg, cfg.now, cfg.lookback).select("message_id", "date_ns"))
 
 
 def join_chat_links_job(spark: SparkSession, tables: str) -> DataFrame:
