@@ -267,6 +267,33 @@ last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER B
 SELECT run_id, CAST(declared AS INTEGER) AS declared, CAST(goal - arrows AS INTEGER) AS missing
 FROM last WHERE headers > 0 AND NOT stopped_before AND NOT stop AND goal - arrows > 0""")
 
+HIDDEN_DIGESTS = ("WITH " + UPGRADE_LINES + """
+SELECT run_id, max(CASE WHEN line_no = 1 THEN line END) AS first_line,
+       CAST(min(CASE WHEN n IS NOT NULL THEN line_no END) AS INTEGER) AS header_line_no
+FROM feat GROUP BY run_id
+HAVING bool_or(n IS NOT NULL) AND NOT bool_or(line_no = 1 AND n IS NOT NULL)""")
+
+UPSERT_OUTBOX = ("WITH " + RANKED + "," + UPGRADE_LINES + """,
+sec AS (SELECT run_id, string_agg(line, chr(10) ORDER BY line_no) AS section,
+               bool_or(contains(line, '{term}')) AS flagged FROM kept GROUP BY run_id),
+txt AS (SELECT *, '{heading}' || chr(10) || '```' || chr(10) || section || chr(10) || '```'
+                  || CASE WHEN flagged THEN chr(10) || '{advisory}' ELSE '' END AS text FROM sec)
+SELECT 'alert-' || message_id AS key, json_object('text', alert_text)::VARCHAR AS payload FROM texts
+UNION ALL
+SELECT 'digest-' || run_id, json_object('text', text)::VARCHAR FROM txt""")
+
+VALIDATE_RUN_STEPS = """
+WITH counted AS (SELECT run_id, step, count(*) AS copies, any_value(exit_code) AS exit_code,
+                        bool_or(output IS NULL) AS no_output FROM run_steps GROUP BY run_id, step),
+expected AS (SELECT r.run_id, s.step FROM (SELECT DISTINCT run_id FROM run_steps) r,
+                    (VALUES ('update'), ('upgrade'), ('cleanup')) s(step))
+SELECT run_id, step, 'repeated' AS reason FROM counted WHERE copies > 1
+UNION ALL SELECT run_id, step, 'no_exit_code' FROM counted WHERE exit_code IS NULL
+UNION ALL SELECT run_id, step, 'no_output' FROM counted WHERE no_output
+UNION ALL SELECT run_id, step, 'unknown_step' FROM counted WHERE step NOT IN ('update', 'upgrade', 'cleanup')
+UNION ALL SELECT e.run_id, e.step, 'missing_step' FROM expected e
+          WHERE NOT EXISTS (SELECT 1 FROM run_steps x WHERE x.run_id = e.run_id AND x.step = e.step)"""
+
 RUN_STEPS_SQL = {
     "scan_run_output": """WITH d AS (SELECT DISTINCT run_id, step, output FROM run_steps WHERE output IS NOT NULL),
         s AS (SELECT run_id, step, regexp_replace(output, '\\n+$', '') AS body FROM d),
@@ -367,6 +394,9 @@ TEMPLATES = {
     "package_upgrade_counts": (PACKAGE_UPGRADE_COUNTS, {}),
     "latest_package_versions": (LATEST_PACKAGE_VERSIONS, {}),
     "truncated_sections": (TRUNCATED_SECTIONS, {}),
+    "hidden_digests": (HIDDEN_DIGESTS, {}),
+    "upsert_outbox": (UPSERT_OUTBOX, {}),
+    "validate_run_steps": (VALIDATE_RUN_STEPS, {}),
     **{k: (v, {}) for k, v in SIMPLE.items()},
     **{k: (v, {}) for k, v in RUN_STEPS_SQL.items()},
 }
