@@ -35,11 +35,22 @@ class Receiver:
         return [self.send(k, p) for k, p in zip(keys, payloads)]
 
 
+def _filesystem(folder: str):
+    """An Arrow file system and base path for a local path or a URI (hdfs://, s3://, file:)."""
+    from pyarrow import fs as pafs
+    if folder.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    if "://" in folder:
+        return pafs.FileSystem.from_uri(folder)
+    return pafs.LocalFileSystem(), os.path.abspath(folder)
+
+
 class SpoolReceiver(Receiver):
     """Writes each batch of payloads as one JSON-lines file into a shared folder.
 
     Useful as a dry-run target and for hand-off to a separate sender; every
-    line holds ``key`` and the decoded ``payload``.
+    line holds ``key`` and the decoded ``payload``.  The folder may be a local
+    path on a shared mount or a URI that Arrow's file systems understand.
     """
 
     def __init__(self, folder: str):
@@ -48,12 +59,14 @@ class SpoolReceiver(Receiver):
     def send_batch(self, keys, payloads):
         if not keys:
             return []
-        os.makedirs(self.folder.removeprefix("file:"), exist_ok=True)
-        name = os.path.join(self.folder.removeprefix("file:"), f"batch-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as fh:
-            for k, p in zip(keys, payloads):
-                fh.write(json.dumps({"key": k, "payload": json.loads(p)}) + "\n")
-        return [(True, os.path.basename(name))] * len(keys)
+        fs, base = _filesystem(self.folder)
+        fs.create_dir(base, recursive=True)
+        name = f"batch-{uuid.uuid4().hex}.jsonl"
+        body = "".join(json.dumps({"key": k, "payload": json.loads(p)}) + "\n"
+                       for k, p in zip(keys, payloads))
+        with fs.open_output_stream(f"{base}/{name}") as out:
+            out.write(body.encode("utf-8"))
+        return [(True, name)] * len(keys)
 
 
 class WebhookReceiver(Receiver):
