@@ -53,7 +53,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     partition.  Per-partition counts (one row per partition, a size bounded by
     the partition count) are turned into offsets and broadcast back.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count keeps adaptive execution from coalescing the
+    # two reads of this exchange differently.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("__part", F.shiftright("__mid", 33)) \
                    .withColumn("__local", F.col("__mid") - F.shiftleft("__part", 33))

@@ -113,7 +113,11 @@ def keyword_alerts(store, ledger_ids: DataFrame, rule: AlertRule) -> AlertRun:
     ``alerts`` columns: message_id, sender, display, service, message_date,
     text, payload, date_ns.
     """
-    ranked = ranked_matches(store, rule)
+    return alerts_from_ranked(ranked_matches(store, rule), ledger_ids, rule)
+
+
+def alerts_from_ranked(ranked: DataFrame, ledger_ids: DataFrame, rule: AlertRule) -> AlertRun:
+    """The alert pass after ranking (ranked rows: sender, date_ns, message_id, service, text)."""
     remaining = exclude_notified(ranked, ledger_ids)
     collapsed = distinct_alerts(remaining, carry=("date_ns", "service", "text"))
     rendered = with_message_date(collapsed, rule.tz) \

@@ -37,6 +37,7 @@ from tidings.sinks.delivery import SpoolReceiver, deliver_outbox as deliver
 from tidings.sinks.ledger import Ledger, batch_for, write_compacted
 from tidings.sinks.outbox import Outbox, alert_keys, digest_keys
 from tidings.sinks.report import write_report
+from tidings.sinks.units import write_unit
 from tidings.sinks import store as message_store
 from tidings.sources.store import (
     read_ledger,
@@ -264,10 +265,14 @@ def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig =
     store = read_store(spark, tables)
     ledger = Ledger(spark, history=_ledger_path(tables), root=f"{work}/ledger")
     batch = cfg.batch_id()
-    run = alert_plans.keyword_alerts(store, ledger.ids(except_batch=batch), cfg.rule())
+    # The ranked matches (one row per sender) are written once; the summary and
+    # the alerts both read them, so the store is scanned and joined only once.
+    ranked_path = write_unit(alert_plans.ranked_matches(store, cfg.rule()), f"{work}/ranked",
+                             "batch_id", batch)
+    ranked = spark.read.parquet(ranked_path)
+    run = alert_plans.alerts_from_ranked(ranked, ledger.ids(except_batch=batch), cfg.rule())
     summary = run.summary.first().summary
     log.info(summary)
-    from tidings.sinks.units import write_unit
     path = write_unit(run.alerts, f"{work}/alerts", "batch_id", batch)
     written = spark.read.parquet(path)
     outbox = Outbox(spark, f"{work}/outbox")
@@ -364,6 +369,12 @@ def outage_text_classifier(spark: SparkSession, tables: str, cfg: RunConfig = DE
     return spark.read.parquet(f"{work}/scores")
 
 
+def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages that arrived after a newer one, with how many seconds late."""
+    from tidings.operators.arrivals import late_arrivals as lateness
+    return lateness(read_store(spark, tables).message)
+
+
 # ---------------------------------------------------------------- run logs
 
 def scan_run_output(spark: SparkSession, tables: str) -> DataFrame:

@@ -178,6 +178,10 @@ SIMPLE = {
                        WHERE m.message_id IS NULL OR c.chat_id IS NULL""",
     "compact_ledger": "SELECT message_id, min(batch_id) AS first_batch, count(*) AS appends FROM ledger GROUP BY message_id",
     "ingest_messages": "SELECT DISTINCT * FROM message",
+    "late_arrivals": """WITH v AS (SELECT DISTINCT message_id, date_ns FROM message WHERE date_ns >= 86400000000000),
+        w AS (SELECT *, max(date_ns) OVER (ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS nb FROM v)
+        SELECT message_id, date_ns, nb AS newest_before_ns, (nb - date_ns) // 1000000000 AS lag_s
+        FROM w WHERE (nb - date_ns) // 1000000000 > 0""",
     "validate_messages": """WITH counted AS (SELECT message_id, count(*) AS copies, any_value(handle_id) AS handle_id,
                                                     any_value(date_ns) AS date_ns FROM message GROUP BY message_id)
         SELECT message_id, 'repeated' AS reason FROM counted WHERE copies > 1
