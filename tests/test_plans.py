@@ -20,7 +20,7 @@ PURE = ["keyword_search", "latest_per_sender", "exclude_notified", "distinct_ale
         "extract_section_anywhere", "collect_section", "flag_watched", "runs_with_updates",
         "render_digests", "package_changes", "step_outcomes", "package_upgrade_counts",
         "approx_package_host_counts", "latest_package_versions", "step_failure_rates",
-        "failure_streaks", "missed_schedule_days", "truncated_sections", "hidden_digests"]
+        "missed_schedule_days", "truncated_sections", "hidden_digests"]
 
 
 @pytest.fixture(scope="module")

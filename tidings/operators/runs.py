@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidings.functions.time import day_of_timestamp
 
@@ -61,23 +60,14 @@ def run_summary(run_steps: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(run_steps: DataFrame) -> DataFrame:
+def failure_streaks(run_steps: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per host: number of runs and the longest streak of consecutive failed runs.
 
-    Gaps and islands: within a host's runs ordered by start then id, a failed
-    run's position minus the number of failed runs up to it is constant along
-    a streak.  The window is partitioned by host, and a host has about one run
-    a day, so a partition stays small however much the fleet grows.
+    Runs are ordered by their earliest step start, then run id.  See
+    ``tidings.operators.streaks`` for how a busy host is split across tasks.
     """
-    runs = run_summary(run_steps)
-    order = Window.partitionBy("host").orderBy("run_start", "run_id")
-    runs = runs.withColumn("rn", F.row_number().over(order)) \
-               .withColumn("nf", F.sum("failed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    streaks = runs.filter(F.col("failed") == 1).groupBy("host", (F.col("rn") - F.col("nf")).alias("island")) \
-        .agg(F.count("*").alias("len")).groupBy("host").agg(F.max("len").alias("longest"))
-    totals = runs.groupBy("host").agg(F.count("*").alias("runs"))
-    return totals.join(streaks, "host", "left").select(
-        "host", "runs", F.coalesce("longest", F.lit(0)).cast("long").alias("longest"))
+    from tidings.operators.streaks import longest_failure_streaks
+    return longest_failure_streaks(run_summary(run_steps), partitions)
 
 
 def missed_schedule_days(run_steps: DataFrame) -> DataFrame:
