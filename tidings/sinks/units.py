@@ -45,6 +45,13 @@ def unit_values(spark: SparkSession, root: str, key: str) -> list[str]:
     return out
 
 
+def latest_attempt(spark: SparkSession, root: str, key: str, value) -> str | None:
+    """Path of the newest committed attempt of one unit (lists only that unit), or None."""
+    unit_dir = f"{root.rstrip('/')}/{key}={value}"
+    attempts = _attempts(spark, unit_dir)
+    return f"{unit_dir}/{max(attempts)}" if attempts else None
+
+
 def latest_paths(spark: SparkSession, root: str, key: str) -> dict[str, str]:
     """Unit value -> path of its newest committed attempt."""
     out = {}

@@ -4,20 +4,22 @@ Ranking cannot run on a stream directly (and ranking a micro-batch alone would
 let a late, older match alert), so each micro-batch is handled in
 ``foreachBatch``:
 
-1. the batch's matches are written as a candidates unit keyed by batch id;
-2. ``now`` for the batch is taken from the clock on the first attempt and
+1. the batch's matches are appended to a candidates table partitioned by UTC
+   day, so later batches read only the days inside the lookback (a replayed
+   batch appends copies, which the pass removes like any repeated row);
+2. ``now`` for the batch comes from the clock on the first attempt and is
    stored, so a replayed batch reuses it;
-3. the alert pass runs over all candidates inside the lookback, against the
-   ledger history plus the ledger units of *earlier* batches;
-4. the batch's alerts, outbox rows and ledger rows are written as units keyed
-   by the batch id, so a replay replaces them instead of alerting twice.
+3. the alert pass runs over the candidates inside the lookback, against the
+   ledger history plus the stream's ledger rows of *earlier* batches;
+4. the batch's alerts and outbox rows are written as replaceable units keyed by
+   the batch id, and its ledger rows are appended under that batch id, so a
+   replay neither alerts twice nor changes what earlier batches see.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +27,40 @@ from pyspark.sql import types as T
 
 from tidings import schemas
 from tidings.functions.text import DEFAULT_KEYWORDS
-from tidings.functions.time import APPLE_EPOCH_OFFSET, NANOS, to_instant
+from tidings.functions.time import APPLE_EPOCH_OFFSET, NANOS, cutoff_seconds, day_of_seconds, to_instant, unix_seconds
 from tidings.operators.filters import inbound_only, match_keywords, non_empty_text
 from tidings.plans.alerts import AlertRule, keyword_alerts
+from tidings.session import path_exists
 from tidings.sinks.ledger import batch_for
 from tidings.sinks.outbox import alert_keys
-from tidings.session import list_dir
-from tidings.sinks.units import latest_paths, read_units, write_unit
+from tidings.sinks.units import latest_attempt, read_units, write_unit
 from tidings.sources.store import read_ledger
 
-_LEDGER_UNIT = T.StructType([*schemas.LEDGER.fields, T.StructField("epoch", T.LongType())])
-_CANDIDATE_UNIT = T.StructType([*schemas.MESSAGE.fields, T.StructField("epoch", T.LongType())])
+Clock = Callable[[DataFrame, int, datetime | None], datetime]
 
+_CANDIDATES = T.StructType([*schemas.MESSAGE.fields, T.StructField("day", T.DateType())])
+_STREAM_LEDGER = T.StructType([*schemas.LEDGER.fields, T.StructField("epoch", T.LongType())])
 
-def wall_clock(_batch: DataFrame, _batch_id: int) -> datetime:
+
+def wall_clock(_matches: DataFrame, _batch_id: int, _previous: datetime | None) -> datetime:
     """Processing time: the moment the batch is first handled."""
     return datetime.now(timezone.utc)
 
 
-def event_clock(period_s: int = 1800) -> Callable[[DataFrame, int], datetime]:
-    """Data time: the newest candidate so far, rounded up to the next poll tick.
+def event_clock(period_s: int = 1800) -> Clock:
+    """Data time: the poll tick after the newest match so far (never moving backwards).
 
-    Useful to replay history through the stream; reads only the max of one
-    column of the candidates.
+    Useful to replay history through the stream; reads the max of one column
+    of the batch's own matches.
     """
-    def clock(candidates: DataFrame, _batch_id: int) -> datetime:
-        top = candidates.agg(F.max("date_ns").alias("m")).first().m
+    def clock(matches: DataFrame, _batch_id: int, previous: datetime | None) -> datetime:
+        top = matches.agg(F.max("date_ns").alias("m")).first().m
+        start = previous or datetime(1970, 1, 1, tzinfo=timezone.utc)
         if top is None:
-            return datetime(1970, 1, 1, tzinfo=timezone.utc)
+            return start
         secs = top // NANOS + APPLE_EPOCH_OFFSET
         tick = -(-(secs + 1) // period_s) * period_s
-        return datetime.fromtimestamp(tick, tz=timezone.utc)
+        return max(start, datetime.fromtimestamp(tick, tz=timezone.utc))
     return clock
 
 
@@ -64,7 +69,7 @@ class StreamAlerts:
 
     def __init__(self, spark: SparkSession, store, work: str, ledger_history=None,
                  keywords=DEFAULT_KEYWORDS, lookback="1 hour", tz: str = "UTC",
-                 clock: Callable[[DataFrame, int], datetime] = wall_clock,
+                 clock: Clock = wall_clock,
                  ledger_origin=datetime(2024, 1, 1, tzinfo=timezone.utc)):
         self.spark = spark
         self.store = store
@@ -79,39 +84,58 @@ class StreamAlerts:
     def _dir(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def _now(self, batch_id: int) -> datetime:
-        done = latest_paths(self.spark, self._dir("ticks"), "epoch")
-        if str(batch_id) in done:
-            return to_instant(self.spark.read.json(done[str(batch_id)]).first().now)
-        cands = read_units(self.spark, self._dir("candidates"), "epoch", _CANDIDATE_UNIT)
-        now = self.clock(cands, batch_id)
-        row = self.spark.createDataFrame([(now.isoformat(),)], "now string")
-        write_unit_json(row, self._dir("ticks"), batch_id)
+    def _tick(self, batch_id: int) -> datetime | None:
+        path = latest_attempt(self.spark, self._dir("ticks"), "epoch", batch_id)
+        if path is None:
+            return None
+        return to_instant(self.spark.read.parquet(path).first().now)
+
+    def _now(self, matches: DataFrame, batch_id: int) -> datetime:
+        stored = self._tick(batch_id)
+        if stored is not None:
+            return stored
+        now = self.clock(matches, batch_id, self._tick(batch_id - 1))
+        write_unit(self.spark.createDataFrame([(now.isoformat(),)], "now string"),
+                   self._dir("ticks"), "epoch", batch_id)
         return now
 
+    def _candidates(self, now: datetime) -> DataFrame:
+        path = self._dir("candidates")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schemas.MESSAGE)
+        first_day = (datetime.fromtimestamp(cutoff_seconds(now, self.lookback), tz=timezone.utc)
+                     - timedelta(days=1)).date()
+        return self.spark.read.schema(_CANDIDATES).parquet(path) \
+            .filter(F.col("day") >= F.lit(first_day)).drop("day")
+
+    def _earlier_ledger(self, batch_id: int) -> DataFrame:
+        path = self._dir("ledger")
+        hist = read_ledger(self.spark, self.history)
+        if not path_exists(self.spark, path):
+            return hist.select("message_id")
+        own = self.spark.read.schema(_STREAM_LEDGER).parquet(path).filter(F.col("epoch") < batch_id)
+        return hist.select("message_id").unionByName(own.select("message_id"))
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        matches = match_keywords(non_empty_text(inbound_only(batch)), self.keywords)
-        write_unit(matches.select(*schemas.MESSAGE.fieldNames()), self._dir("candidates"),
-                   "epoch", batch_id)
-        now = self._now(batch_id)
-        cands = read_units(spark, self._dir("candidates"), "epoch", _CANDIDATE_UNIT).drop("epoch")
-        store = type(self.store)(cands, self.store.handle, self.store.chat,
+        matches = match_keywords(non_empty_text(inbound_only(batch)), self.keywords) \
+            .select(*schemas.MESSAGE.fieldNames())
+        matches.withColumn("day", day_of_seconds(unix_seconds("date_ns"))) \
+            .write.mode("append").partitionBy("day").parquet(self._dir("candidates"))
+        now = self._now(matches, batch_id)
+        store = type(self.store)(self._candidates(now), self.store.handle, self.store.chat,
                                  self.store.chat_message_join)
-        own = read_units(spark, self._dir("ledger"), "epoch", _LEDGER_UNIT) \
-            .filter(F.col("epoch") < batch_id).drop("epoch")
-        ledger_ids = read_ledger(spark, self.history).unionByName(own) \
-            .select("message_id").distinct()
+        ledger_ids = self._earlier_ledger(batch_id).distinct()
         run = keyword_alerts(store, ledger_ids,
                              AlertRule(now=now, keywords=tuple(self.keywords),
                                        lookback=self.lookback, tz=self.tz))
         stamped = run.alerts.withColumn("alerted_at", F.lit(now.isoformat()))
-        path = write_unit(stamped, self._dir("alerts"), "epoch", batch_id)
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(write_unit(stamped, self._dir("alerts"), "epoch", batch_id))
         write_unit(alert_keys(written), self._dir("outbox"), "epoch", batch_id)
         period = batch_for(now, self.origin)
-        write_unit(written.select("message_id", F.lit(period).cast("long").alias("batch_id")),
-                   self._dir("ledger"), "epoch", batch_id)
+        written.select("message_id", F.lit(period).cast("long").alias("batch_id"),
+                       F.lit(batch_id).cast("long").alias("epoch")) \
+            .write.mode("append").partitionBy("epoch").parquet(self._dir("ledger"))
 
     def start(self, messages: DataFrame, available_now: bool = True,
               processing_time: str = "30 minutes"):
@@ -130,10 +154,3 @@ class StreamAlerts:
             T.StructField("payload", T.StringType()), T.StructField("date_ns", T.LongType()),
             T.StructField("alerted_at", T.StringType()), T.StructField("epoch", T.LongType())])
         return read_units(self.spark, self._dir("alerts"), "epoch", schema)
-
-
-def write_unit_json(df: DataFrame, root: str, batch_id: int) -> None:
-    """A tiny JSON unit (the batch's clock reading)."""
-    unit_dir = f"{root}/epoch={batch_id}"
-    seq = len([n for n in list_dir(df.sparkSession, unit_dir) if n.startswith("attempt=")]) + 1
-    df.write.mode("errorifexists").json(f"{unit_dir}/attempt={seq:06d}-{json.dumps(batch_id)}")
