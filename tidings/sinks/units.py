@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.session import list_dir, path_exists
+from tidings.session import hadoop_fs, list_dir, path_exists
 
 
 def _attempts(spark: SparkSession, unit_dir: str) -> list[str]:
@@ -36,13 +36,25 @@ def write_unit(df: DataFrame, root: str, key: str, value) -> str:
     return path
 
 
+def _committed(spark: SparkSession, root: str, key: str) -> dict[str, list[str]]:
+    """Unit value -> committed attempt names, from one glob over the markers."""
+    fs, jpath = hadoop_fs(spark, root)
+    if not fs.exists(jpath):
+        return {}
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{root.rstrip('/')}/{key}=*/attempt=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    out: dict[str, list[str]] = {}
+    for st in found:
+        attempt = st.getPath().getParent()
+        value = attempt.getParent().getName().split("=", 1)[1]
+        out.setdefault(value, []).append(attempt.getName())
+    return out
+
+
 def unit_values(spark: SparkSession, root: str, key: str) -> list[str]:
     """Values of the units below ``root`` that have a committed attempt."""
-    out = []
-    for name in list_dir(spark, root):
-        if name.startswith(f"{key}=") and _attempts(spark, f"{root.rstrip('/')}/{name}"):
-            out.append(name.split("=", 1)[1])
-    return out
+    return sorted(_committed(spark, root, key))
 
 
 def latest_attempt(spark: SparkSession, root: str, key: str, value) -> str | None:
@@ -54,11 +66,8 @@ def latest_attempt(spark: SparkSession, root: str, key: str, value) -> str | Non
 
 def latest_paths(spark: SparkSession, root: str, key: str) -> dict[str, str]:
     """Unit value -> path of its newest committed attempt."""
-    out = {}
-    for value in unit_values(spark, root, key):
-        unit_dir = f"{root.rstrip('/')}/{key}={value}"
-        out[value] = f"{unit_dir}/{max(_attempts(spark, unit_dir))}"
-    return out
+    return {value: f"{root.rstrip('/')}/{key}={value}/{max(names)}"
+            for value, names in _committed(spark, root, key).items()}
 
 
 def read_units(spark: SparkSession, root: str, key: str, schema: T.StructType,
