@@ -27,9 +27,9 @@ def _reasons(*pairs) -> F.Column:
 
 def validate_messages(store) -> Checked:
     """Reasons per distinct message: repeated, unknown_handle, no_time, early_time, no_chat."""
-    counted = store.message.groupBy("message_id").agg(
-        F.count("*").alias("copies"),
-        *[F.first(c).alias(c) for c in ("handle_id", "service", "date_ns", "is_from_me", "text")])
+    # Copies are identical, so grouping by every column is grouping by id; it
+    # plans as a hash aggregate with a map-side partial count.
+    counted = store.message.groupBy(*store.message.columns).agg(F.count("*").alias("copies"))
     handles = store.handle.select("handle_id").distinct().withColumn("known", F.lit(True))
     linked = store.chat_message_join.select("message_id").distinct().withColumn("linked", F.lit(True))
     rows = counted.join(handles, "handle_id", "left").join(linked, "message_id", "left")
@@ -49,9 +49,7 @@ def validate_messages(store) -> Checked:
 
 def validate_run_steps(run_steps: DataFrame) -> Checked:
     """Reasons per (run_id, step): repeated, no_exit_code, no_output, missing_step, unknown_step."""
-    counted = run_steps.groupBy("run_id", "step").agg(
-        F.count("*").alias("copies"),
-        *[F.first(c).alias(c) for c in ("host", "started_at", "exit_code", "output")])
+    counted = run_steps.groupBy(*run_steps.columns).agg(F.count("*").alias("copies"))
     reasons = _reasons(
         ("repeated", F.col("copies") > 1),
         ("no_exit_code", F.col("exit_code").isNull()),
