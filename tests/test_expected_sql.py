@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables."""
+"""Every job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import inspect
 import json
@@ -11,7 +11,7 @@ import pytest
 
 from tidings.plans import jobs
 from tidings.plans.jobs import RunConfig
-from tidings.plans.reference_sql import TEMPLATES, sql_for
+from tidings.plans.expected_sql import TEMPLATES, sql_for
 
 TABLES = ["message", "handle", "chat", "chat_message_join", "ledger", "run_steps"]
 
@@ -71,7 +71,7 @@ def compare(spark, tables, name, cfg=None, **sql_params):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(TEMPLATES))
-def test_job_matches_reference(spark, data_root, sf, name):
+def test_job_matches_expected_sql(spark, data_root, sf, name):
     tables = os.path.join(data_root, sf)
     compare(spark, tables, name)
 

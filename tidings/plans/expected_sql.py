@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected results as SQL (DuckDB dialect): what each job returns.
 
 Each constant is a query over the tables registered as views under their own
 names (``message``, ``handle``, ``chat``, ``chat_message_join``, ``ledger``,
@@ -412,5 +412,5 @@ def sql_for(name: str, **overrides) -> str:
 
 
 def load_all() -> dict[str, str]:
-    """Every reference query with the jobs' default settings."""
+    """Every expected-result query with the jobs' default settings."""
     return {name: sql_for(name) for name in TEMPLATES}

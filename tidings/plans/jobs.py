@@ -313,7 +313,7 @@ def upsert_outbox(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -
 
 
 def deliver_outbox(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    """Deliver the outbox to a spool folder receiver; a second round finds nothing left."""
+    """Deliver the alert and digest outbox to a spool-folder receiver; returns the receipts."""
     work = new_work_dir(spark, "deliver_outbox")
     outbox_rows = upsert_outbox(spark, tables, cfg)
     receiver = SpoolReceiver(f"{work}/spool")
