@@ -84,3 +84,15 @@ def test_empty_result_summary(spark, store):
     row = run.summary.collect()[0]
     assert row.n == 0 and row.found is False
     assert row.summary == "No new messages containing any of the keywords found in the last 2 minutes"
+
+
+def test_day_partition_column_is_pruned_too(spark):
+    from tidings.operators.filters import within_lookback
+    rows = [(1, (1711929600 - 978307200 - 10) * 10**9, "2024-03-31"),
+            (2, (1711929600 - 978307200 - 7200) * 10**9, "2024-03-31"),
+            (3, (1711929600 - 978307200 - 90000) * 10**9, "2024-03-30")]
+    df = spark.createDataFrame(rows, "message_id long, date_ns long, day string").selectExpr(
+        "message_id", "date_ns", "cast(day as date) as day")
+    got = within_lookback(df, datetime(2024, 4, 1, tzinfo=timezone.utc), "1 hour")
+    assert [r.message_id for r in got.collect()] == [1]
+    assert "day" in got._jdf.queryExecution().optimizedPlan().toString()

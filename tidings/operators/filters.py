@@ -7,11 +7,13 @@ joins with the chat and handle tables, and the time filter compares the raw
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import keyword_match
-from tidings.functions.time import cutoff_date_ns
+from tidings.functions.time import cutoff_date_ns, cutoff_seconds
 
 
 def inbound_only(df: DataFrame) -> DataFrame:
@@ -29,9 +31,20 @@ def match_keywords(df: DataFrame, keywords) -> DataFrame:
     return df.filter(keyword_match(F.col("text"), keywords))
 
 
-def within_lookback(df: DataFrame, now, lookback) -> DataFrame:
-    """Keep messages at or after ``floor(now) - lookback``; future rows pass."""
-    return df.filter(F.col("date_ns") >= F.lit(cutoff_date_ns(now, lookback)))
+def within_lookback(df: DataFrame, now, lookback, day_column: str = "day") -> DataFrame:
+    """Keep messages at or after ``floor(now) - lookback``; future rows pass.
+
+    When the table is partitioned by the message's UTC day (a ``day`` date
+    column), the same bound is also applied to that column, so whole day
+    partitions are skipped at planning time; the exact test stays on
+    ``date_ns``.
+    """
+    bound = cutoff_date_ns(now, lookback)
+    out = df.filter(F.col("date_ns") >= F.lit(bound))
+    if day_column in df.columns:
+        first_day = datetime.fromtimestamp(cutoff_seconds(now, lookback), tz=timezone.utc).date()
+        out = out.filter(F.col(day_column) >= F.lit(first_day))
+    return out
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def keyword_search(store, keywords, lookback, now, tz: str = "UTC") -> DataFrame
     return ranked.select("message_id", "sender", "message_date", "text", "pos")
 
 
+def search_count_line(n: int) -> str:
+    """The search's count line."""
+    return f"Found {n} matching messages" if n else "No matching messages found"
+
+
 def search_report(search: DataFrame) -> DataFrame:
     """Report blocks ``(pos, block)`` for search rows; a null sender prints as ''."""
     return search.select("pos", report_block(F.col("message_date"), F.col("sender"),

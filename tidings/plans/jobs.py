@@ -194,10 +194,14 @@ def project_matches(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
 
 
 def keyword_search(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    """The ad-hoc search; the hit count is logged."""
+    """The ad-hoc search over the store; the number of rows found is logged."""
     store = read_store(spark, tables)
     found = alert_plans.keyword_search(store, ", ".join(cfg.keywords), cfg.lookback, cfg.now, cfg.tz)
-    return found
+    work = new_work_dir(spark, "keyword_search")
+    found.write.parquet(f"{work}/hits")
+    written = spark.read.parquet(f"{work}/hits")
+    log.info("%s", alert_plans.search_count_line(written.count()))
+    return written
 
 
 def search_report(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
