@@ -474,11 +474,16 @@ def validate_run_steps(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- loading and streams
 
 def ingest_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the message table into a deduplicated store, twice; the second load adds nothing."""
+    """Load the message table into a deduplicated store as a stream, then once more in batch.
+
+    The batch load of the same rows adds nothing, which shows the store is
+    keyed by message id.
+    """
     work = new_work_dir(spark, "ingest_messages")
     msg = read_store(spark, tables).message
-    message_store.ingest(msg, f"{work}/store", 1)
-    message_store.ingest(msg, f"{work}/store", 2)
+    stream = message_stream(spark, tables, _pattern("message"))
+    run_to_end(message_store.start_ingest_stream(stream, f"{work}/store", f"{work}/checkpoint"))
+    message_store.ingest(msg, f"{work}/store", 1_000_000)
     return message_store.store_rows(spark, f"{work}/store")
 
 

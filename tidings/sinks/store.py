@@ -42,3 +42,21 @@ def ingest(batch: DataFrame, root: str, load_id: int) -> None:
     held = others.join(incoming.select("message_id"), "message_id", "left_semi")
     fresh = incoming.join(held, "message_id", "left_anti")
     write_unit(fresh, root, _UNIT, load_id)
+
+
+def start_ingest_stream(messages: DataFrame, root: str, checkpoint: str,
+                        available_now: bool = True, processing_time: str = "5 minutes"):
+    """Load a message stream into the store; each micro-batch is one load keyed by its id.
+
+    The checkpoint records which input files were consumed, so a restart
+    resumes after the last committed micro-batch; a micro-batch that is replayed
+    after a failure rewrites its own load, and ids already held by other loads
+    are skipped, so the store ends up the same.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        ingest(batch, root, batch_id)
+
+    writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time)
+    return writer.start()
