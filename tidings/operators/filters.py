@@ -50,12 +50,12 @@ def within_lookback(df: DataFrame, now, lookback, day_column: str = "day") -> Da
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per ``message_id``.
 
-    Rows that share an id are exact copies, so a plain ``distinct`` over the
-    selected columns (which must include ``message_id``) keeps exactly one row
-    per id.  It plans as a hash aggregate that combines map-side before its
-    shuffle, so even an id repeated millions of times leaves each map task as
-    a single row.
+    Rows that share an id are exact copies, so keeping any one is exact.  The
+    aggregate combines map-side before its shuffle, so even an id repeated
+    millions of times leaves each map task as a single row; and its output is
+    hash-partitioned by ``message_id``, which the following join with the
+    message-chat links reuses instead of shuffling again.
     """
     if "message_id" not in df.columns:
         raise ValueError("distinct_messages needs the message_id column")
-    return df.distinct()
+    return df.dropDuplicates(["message_id"])

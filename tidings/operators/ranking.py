@@ -22,16 +22,25 @@ def latest_per_sender(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         "sender", "best.date_ns", "best.message_id", *[f"best.{c}" for c in carry])
 
 
-def exclude_notified(latest: DataFrame, ledger_ids: DataFrame) -> DataFrame:
+# Candidate ids up to this many are broadcast into the ledger probe (8 bytes each).
+BROADCAST_CANDIDATES = 2_000_000
+
+
+def exclude_notified(latest: DataFrame, ledger_ids: DataFrame,
+                     candidate_count: int | None = None) -> DataFrame:
     """Drop rows whose message id is already in the ledger; nothing older is promoted.
 
     The ledger is never pruned and grows with history, while the candidates
-    are one row per sender.  So the ledger is first probed with the candidate
-    ids (a left-semi join that adaptive execution turns into a broadcast hash
-    join once the candidates prove small at runtime, leaving the ledger scan
-    unshuffled), and only the few hits are anti-joined back.
+    are one row per sender.  So the ledger is probed with the candidate ids (a
+    left-semi join) and only the few hits are anti-joined back.  When the
+    caller knows the number of candidates and it is within
+    ``BROADCAST_CANDIDATES``, the ids are broadcast, so the ledger is scanned
+    but never shuffled; otherwise adaptive execution picks the join from
+    runtime sizes.
     """
     cand_ids = latest.select("message_id")
+    if candidate_count is not None and candidate_count <= BROADCAST_CANDIDATES:
+        cand_ids = F.broadcast(cand_ids)
     hits = ledger_ids.select("message_id").join(cand_ids, "message_id", "left_semi").distinct()
     return latest.join(hits, "message_id", "left_anti")
 

@@ -121,9 +121,14 @@ def keyword_alerts(store, ledger_ids: DataFrame, rule: AlertRule) -> AlertRun:
     return alerts_from_ranked(ranked_matches(store, rule), ledger_ids, rule)
 
 
-def alerts_from_ranked(ranked: DataFrame, ledger_ids: DataFrame, rule: AlertRule) -> AlertRun:
-    """The alert pass after ranking (ranked rows: sender, date_ns, message_id, service, text)."""
-    remaining = exclude_notified(ranked, ledger_ids)
+def alerts_from_ranked(ranked: DataFrame, ledger_ids: DataFrame, rule: AlertRule,
+                       ranked_count: int | None = None) -> AlertRun:
+    """The alert pass after ranking (ranked rows: sender, date_ns, message_id, service, text).
+
+    ``ranked_count``, when known (e.g. the ranking was written), lets the
+    ledger probe broadcast the candidate ids after that size check.
+    """
+    remaining = exclude_notified(ranked, ledger_ids, ranked_count)
     collapsed = distinct_alerts(remaining, carry=("date_ns", "service", "text"))
     rendered = with_message_date(collapsed, rule.tz) \
         .withColumn("display", normalize_sender(F.col("sender")))

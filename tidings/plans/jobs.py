@@ -274,7 +274,8 @@ def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig =
     ranked_path = write_unit(alert_plans.ranked_matches(store, cfg.rule()), f"{work}/ranked",
                              "batch_id", batch)
     ranked = spark.read.parquet(ranked_path)
-    run = alert_plans.alerts_from_ranked(ranked, ledger.ids(except_batch=batch), cfg.rule())
+    run = alert_plans.alerts_from_ranked(ranked, ledger.ids(except_batch=batch), cfg.rule(),
+                                         ranked_count=ranked.count())
     summary = run.summary.first().summary
     log.info(summary)
     path = write_unit(run.alerts, f"{work}/alerts", "batch_id", batch)
