@@ -81,10 +81,11 @@ ALERT_CHAIN = ["latest_per_sender", "exclude_notified", "distinct_alerts", "newe
                "keyword_search", "search_report", "within_lookback"]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ALERT_CHAIN)
 @pytest.mark.parametrize("lookback,label", [("30 days", "30 days"), ("1 months", "1 month")])
-def test_alert_chain_longer_lookback(spark, data_root, name, lookback, label):
-    tables = os.path.join(data_root, "sf0.01")
+def test_alert_chain_longer_lookback(spark, data_root, sf, name, lookback, label):
+    tables = os.path.join(data_root, sf)
     cfg = RunConfig(lookback=lookback, now=datetime(2024, 3, 31, 12, 0))
     if "cfg" not in inspect.signature(job(name)).parameters:
         pytest.skip("no settings")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidings.sources.runlog import output_lines
 
+# A section header: the package manager's "==> Upgrading N outdated package(s)" line.
 HEADER = r"^==> Upgrading [0-9]+ outdated package"
 _HEADER_COUNT = r"^==> Upgrading ([0-9]+) outdated package"
 _MAX_COUNT = 2**62
