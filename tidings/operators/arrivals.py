@@ -9,7 +9,9 @@ Lateness needs a running maximum in storage order.  Rows are range-partitioned
 by ``message_id`` and sorted within each partition; each task computes its
 running maximum with NumPy over Arrow batches, and the maxima of all earlier
 partitions (one number per partition, a size bounded by the partition count)
-are broadcast back.  One shuffle, no single task sees more than its range.
+are broadcast back.  The scan's output is checkpointed so that the maxima and
+the rows come from the same partitions.  One shuffle, no single task sees more
+than its range.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidings.operators.quality import EARLY_TIME_NS
+from tidings.session import materialize
 
 _SCHEMA = "message_id long, date_ns long, pid int, prefix_max long"
 
@@ -72,9 +75,10 @@ def late_arrivals(message: DataFrame, partitions: int | None = None) -> DataFram
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     valid = message.select("message_id", "date_ns").filter(F.col("date_ns") >= EARLY_TIME_NS).distinct()
     ranged = valid.repartitionByRange(n, "message_id").sortWithinPartitions("message_id")
-    local = ranged.mapInPandas(_running_max, _SCHEMA)
-    part_max = ranged.select(F.spark_partition_id().alias("pid"), "date_ns") \
-        .groupBy("pid").agg(F.max("date_ns").alias("m"))
+    # Checkpointed: the range bounds come from sampling, and the partition
+    # maxima below must describe exactly the partitions the scan saw.
+    local = materialize(ranged.mapInPandas(_running_max, _SCHEMA))
+    part_max = local.groupBy("pid").agg(F.max("date_ns").alias("m"))
     before = part_max.select("pid", F.max("m").over(
         Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)).alias("before_max"))
     joined = local.join(F.broadcast(before), "pid", "left")

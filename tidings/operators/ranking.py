@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidings.session import materialize
+
 
 def latest_per_sender(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each raw sender's newest row: largest ``date_ns``, ties to the higher ``message_id``.
@@ -59,8 +61,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
 
     The rows are range-partitioned on the order and sorted inside each
     partition; a monotonically increasing id then numbers rows within their
-    partition.  Per-partition counts (one row per partition, a size bounded by
-    the partition count) are turned into offsets and broadcast back.
+    partition.  That numbering is checkpointed, because the range bounds come
+    from sampling and both branches below must see the same partitions.
+    Per-partition counts (one row per partition, a size bounded by the
+    partition count) are turned into offsets and broadcast back.
     """
     # An explicit partition count keeps adaptive execution from coalescing the
     # two reads of this exchange differently.
@@ -69,6 +73,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("__part", F.shiftright("__mid", 33)) \
                    .withColumn("__local", F.col("__mid") - F.shiftleft("__part", 33))
+    tagged = materialize(tagged)
     counts = tagged.groupBy("__part").agg(F.count("*").alias("__n"))
     offsets = counts.withColumn(
         "__offset",

@@ -70,3 +70,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+
+
+def materialize(df):
+    """Checkpoint ``df`` (eagerly) into the shared checkpoint folder.
+
+    Used where one computed result is read by two branches that must see
+    exactly the same rows in the same partitions (for example per-partition
+    offsets of a range-partitioned sort, whose bounds come from sampling).
+    The checkpoint survives the loss of executors, unlike a cache.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/rdd")
+    return df.checkpoint(eager=True)
