@@ -133,3 +133,14 @@ def test_append_ledger_job(spark, tables):
     new = out.filter(f"batch_id = {b}").count()
     assert new > 0
     assert out.count() == hist.filter(f"batch_id <> {b}").count() + new
+
+
+def test_outbox_compaction_keeps_rows(spark, scratch):
+    box = Outbox(spark, os.path.join(scratch, "outbox"))
+    for i in range(3):
+        box.upsert(spark.createDataFrame([("k1", f'{{"text":"{i}"}}'), (f"k{i + 2}", '{"text":"x"}')],
+                                         "key string, payload string"))
+    before = sorted(tuple(r) for r in box.rows().collect())
+    small = box.compact(os.path.join(scratch, "compact"))
+    assert sorted(tuple(r) for r in small.rows().collect()) == before
+    assert ("k1", '{"text":"2"}') in before
