@@ -44,7 +44,7 @@ def main(argv=None) -> int:
         return 0
     if args.job not in registry or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = registry[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -20,9 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tidings", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "tidings", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``master`` the launcher's setting is used (``spark-submit --master``),
+    so the same code runs locally and on a cluster.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
