@@ -77,3 +77,20 @@ def test_keyword_lists():
     assert parse_keywords(["  x "]) == ["  x "]
     with pytest.raises(ValueError):
         parse_keywords([])
+
+
+def test_long_keyword_lists_use_one_regex_with_the_same_answers(spark):
+    from tidings.functions import text as T
+    rows = [("Power INTERRUPTED",), ("uninterrupted",), ("Électricity supply",), ("a%b",), ("axxb",),
+            ("c\\d",), ("x.y",), ("xzy",), ("multi\nline water supply",), (None,), ("",), ("(paren)",)]
+    df = spark.createDataFrame(rows, "text string")
+    words = ["interrupted", "Water supply", "a%b", "c\\d", "x.y", "(paren)", "q_z"] + [f"w{i}" for i in range(20)]
+    assert len(words) > T.REGEX_FROM
+    long_form = [r.text for r in df.filter(T.keyword_match(F.col("text"), words)).collect()]
+    chained = None
+    for w in words:
+        test = T.keyword_match(F.col("text"), [w])
+        chained = test if chained is None else chained | test
+    short_form = [r.text for r in df.filter(chained).collect()]
+    assert long_form == short_form
+    assert "x.y" in long_form and "xzy" not in long_form and "axxb" in long_form

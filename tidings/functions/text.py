@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -45,14 +46,33 @@ def keyword_pattern(keyword: str) -> str:
     return "%" + keyword.translate(_ASCII_FOLD).replace("\\", "\\\\") + "%"
 
 
+# Above this many keywords one regular expression replaces the chain of LIKE tests.
+REGEX_FROM = 16
+
+
+def keyword_regex(keywords) -> str:
+    """One regular expression equivalent to the OR of the keywords' LIKE tests."""
+    parts = []
+    for k in parse_keywords(keywords):
+        folded = k.translate(_ASCII_FOLD)
+        parts.append("".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch)
+                             for ch in folded))
+    return "(?s)(?:" + "|".join(parts) + ")"
+
+
 def keyword_match(text: Column, keywords) -> Column:
     """True when ``text`` contains any keyword, ignoring ASCII case; null text never matches.
 
     One ``LIKE`` per keyword joined with OR; Catalyst rewrites a plain
     ``%word%`` into a ``Contains`` test, so there is no regex engine involved.
+    A long keyword list becomes a single regular expression instead, so each
+    body is scanned once rather than once per keyword.
     """
+    words = parse_keywords(keywords)
     folded = fold_ascii(text)
-    tests = [folded.like(keyword_pattern(k)) for k in parse_keywords(keywords)]
+    if len(words) > REGEX_FROM:
+        return F.coalesce(folded.rlike(keyword_regex(words)), F.lit(False))
+    tests = [folded.like(keyword_pattern(k)) for k in words]
     return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
 
 
