@@ -38,9 +38,11 @@ class Ledger:
         hist = read_ledger(self.spark, self.history)
         if self.root is not None:
             appended = read_units(self.spark, self.root, "batch_id", schemas.LEDGER)
-            own = [int(v) for v in unit_values(self.spark, self.root, "batch_id")]
+            own = [(int(v),) for v in unit_values(self.spark, self.root, "batch_id")]
             if own:
-                hist = hist.filter(~F.col("batch_id").isin(own))
+                # The batch ids are already listed on the driver, so their size is known.
+                own_df = self.spark.createDataFrame(own, "batch_id long")
+                hist = hist.join(F.broadcast(own_df), "batch_id", "left_anti")
             hist = hist.unionByName(appended)
         if before_batch is not None:
             hist = hist.filter(F.col("batch_id") < before_batch)
