@@ -39,7 +39,7 @@ from tidings.sinks.delivery import SpoolReceiver, deliver_outbox as deliver
 from tidings.sinks.ledger import Ledger, batch_for, write_compacted
 from tidings.sinks.outbox import Outbox, alert_keys, digest_keys
 from tidings.sinks.report import write_report
-from tidings.sinks.units import read_units, write_unit
+from tidings.sinks.units import latest_attempt, read_units, write_unit
 from tidings.sinks import store as message_store
 from tidings.sources.store import (
     read_ledger,
@@ -261,6 +261,11 @@ class AlertJob:
     ledger: Ledger
 
 
+def latest_path_of(spark: SparkSession, root: str, batch: int) -> str:
+    """Path of the newest written attempt of batch ``batch`` below ``root``."""
+    return latest_attempt(spark, root, "batch_id", batch)
+
+
 def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig = DEFAULTS) -> AlertJob:
     """The scheduled alert pass with its side effects.
 
@@ -278,7 +283,8 @@ def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig =
     ranked = spark.read.parquet(ranked_path)
     run = alert_plans.alerts_from_ranked(ranked, ledger.ids(except_batch=batch), cfg.rule(),
                                          ranked_count=ranked.count())
-    summary = run.summary.first().summary
+    write_unit(run.summary, f"{work}/summary", "batch_id", batch)
+    summary = spark.read.parquet(latest_path_of(spark, f"{work}/summary", batch)).first().summary
     log.info(summary)
     path = write_unit(run.alerts, f"{work}/alerts", "batch_id", batch)
     written = spark.read.parquet(path)
