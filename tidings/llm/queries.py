@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm import near_duplicates as near_duplicate
 from tidings.llm.decontamination import find_leaks
 from tidings.llm.licenses import find_licenses
 from tidings.llm.pieces import piece_digests
@@ -60,7 +61,8 @@ def piece_encodings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    return near_duplicate.near_duplicates(_table(spark, tables, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

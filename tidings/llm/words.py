@@ -136,6 +136,39 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(own, np.arange(len(counts) + 1))
 
 
+def distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """One occurrence of each different word, and for every word its place among those."""
+    _, index, inverse = np.unique(words.key, return_index=True, return_inverse=True)
+    return index, inverse
+
+
+def word_features(words: Words, index: np.ndarray, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of the words at ``index``: the word itself, then its runs of ``sizes`` bytes.
+
+    Runs also cover a mark before and after the word, so they tell beginnings and ends from
+    inner parts.  Returns the features word by word, and where each word's begin.
+    """
+    length = (words.end - words.start)[index] + 2
+    begin = np.concatenate([[0], np.cumsum(length)])
+    marked = np.full(begin[-1] + max(sizes), 1, np.uint64)
+    inner = np.ones(begin[-1], bool)
+    inner[begin[:-1]] = inner[begin[1:] - 1] = False
+    source = np.repeat(words.start[index] - begin[:-1] - 1, length) + np.arange(begin[-1])
+    marked[:begin[-1]][inner] = words.data[source[inner]]
+    left = np.repeat(begin[1:], length) - np.arange(begin[-1])
+    owners, values = [np.arange(len(index))], [words.key[index]]
+    for size in sizes:
+        runs = np.zeros(begin[-1], np.uint64)
+        for j in range(size):
+            runs = runs << _U(8) | marked[j:begin[-1] + j]
+        at = np.flatnonzero(left >= size)
+        owners.append(np.searchsorted(begin, at, "right") - 1)
+        values.append(mix(runs[at] + _U(size << 56)))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(values)[order], np.searchsorted(owner[order], np.arange(len(index) + 1))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one slice have about ``limit`` bytes, or are a single text."""
     for batch in batches:
