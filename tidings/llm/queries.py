@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm import languages, toxicity
 from tidings.llm import near_duplicates as near_duplicate
 from tidings.llm.decontamination import find_leaks
 from tidings.llm.licenses import find_licenses
@@ -65,8 +66,16 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate.near_duplicates(_table(spark, tables, "documents"))
 
 
+def _remainder(doc_id: str = "doc_id") -> Column:
+    """The fifth of the documents that a row belongs to, for held-out checks."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5, F.lit(0))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    raise NotImplementedError
+    """Toxicity of every document, by a model that never saw the held-out fifth's labels."""
+    docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_remainder() != 0))
+    return toxicity.score_toxicity(docs, model).select("doc_id", (_remainder() == 0).alias("held_out"), "score", "predicted")
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,4 +83,7 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
-    raise NotImplementedError
+    """Main language of every document, by a model that never saw the held-out fifth's languages."""
+    docs = _table(spark, tables, "documents")
+    model = languages.train(docs.where(_remainder() != 0))
+    return languages.label_words(docs, model).select("doc_id", (_remainder() == 0).alias("held_out"), "lang_pred", "score")
