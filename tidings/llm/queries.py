@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import languages, toxicity
+from tidings.llm import language_model, languages, toxicity
 from tidings.llm import near_duplicates as near_duplicate
 from tidings.llm.decontamination import find_leaks
 from tidings.llm.licenses import find_licenses
@@ -79,7 +79,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    raise NotImplementedError
+    """Log-probability of every document, by a model that never saw the held-out fifth."""
+    docs = _table(spark, tables, "documents")
+    scored = language_model.score_texts(docs, docs.where(_remainder() != 1))
+    return scored.select("doc_id", (_remainder() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
