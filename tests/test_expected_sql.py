@@ -20,7 +20,7 @@ def test_job_matches_expected_sql(spark, data_root, sf, name):
 
 ALERT_CHAIN = ["latest_per_sender", "exclude_notified", "distinct_alerts", "newest_first",
                "render_alerts", "build_outbox", "match_summary", "project_matches",
-               "keyword_search", "search_report", "within_lookback"]
+               "keyword_search", "search_report", "within_lookback", "keyword_alerts"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

@@ -29,36 +29,43 @@ def _floor_div(x: Column, d: int) -> Column:
     return F.floor(x.cast("decimal(20,0)") / F.lit(d)).cast("long")
 
 
-def replay_alerts(rows: DataFrame, start=REPLAY_START, end=REPLAY_END, period_s: int = 1800,
-                  lookback_s: int = 3600) -> DataFrame:
-    """message_id and alerted_at (the tick, as a UTC timestamp) of every replayed alert.
+def first_alerts(rows: DataFrame, start, end, period_s: int = 1800, lookback_s: int = 3600,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every message that polling from tick ``start`` to tick ``end`` alerts, once.
 
-    ``rows`` are match rows with ``message_id``, ``sender`` and ``date_ns``.
+    ``rows`` are match rows with ``message_id``, ``sender`` and ``date_ns``; ``carry`` names
+    further columns of the message to return.  Returns message_id, sender (at the first tick,
+    the smallest that is not null), date_ns, alerted_at_s (the tick in unix seconds), carry.
     """
     s0 = int(to_instant(start).timestamp())
     last_k = (int(to_instant(end).timestamp()) - s0) // period_s
     t = unix_seconds("date_ns")
     k_lo = F.greatest(_floor_div(t - F.lit(s0), period_s) + 1, F.lit(0))
     k_hi = F.least(_floor_div(t + F.lit(lookback_s - s0), period_s), F.lit(last_k))
-    visible = rows.select("message_id", "sender", "date_ns", k_lo.alias("k_lo"), k_hi.alias("k_hi")) \
+    visible = rows.select("message_id", "sender", "date_ns", *carry, k_lo.alias("k_lo"), k_hi.alias("k_hi")) \
         .filter(F.col("k_lo") <= F.col("k_hi"))
-    at_ticks = visible.select("message_id", "sender", "date_ns",
+    at_ticks = visible.select("message_id", "sender", "date_ns", *carry,
                               F.explode(F.sequence("k_lo", "k_hi")).alias("k"))
     winners = at_ticks.groupBy("k", "sender").agg(
-        F.max(F.struct("date_ns", "message_id")).alias("w"))
-    first = winners.groupBy(F.col("w.message_id").alias("message_id")).agg(F.min("k").alias("k"))
-    return first.select(
-        "message_id",
-        F.timestamp_seconds(F.lit(s0) + F.col("k") * F.lit(period_s)).alias("alerted_at"))
-
-
-def alert_latency(alerts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per replayed alert: seconds from the message to the poll that alerted it."""
-    times = messages.select("message_id", "date_ns").distinct()
-    joined = alerts.join(times, "message_id")
-    return joined.select(
-        "message_id",
-        (F.unix_seconds("alerted_at") - unix_seconds("date_ns")).alias("latency_s"))
+        F.max(F.struct("date_ns", "message_id", *carry)).alias("w"))
+    first = F.min(F.struct("k", F.col("sender").isNull(), "sender", "w")).alias("f")
+    found = winners.groupBy(F.col("w.message_id").alias("message_id")).agg(first)
+    return found.select("message_id", "f.sender", "f.w.date_ns",
+                        (F.lit(s0) + F.col("f.k") * F.lit(period_s)).alias("alerted_at_s"),
+                        *[f"f.w.{c}" for c in carry])
+
+
+def replay_alerts(rows: DataFrame, start=REPLAY_START, end=REPLAY_END, period_s: int = 1800,
+                  lookback_s: int = 3600) -> DataFrame:
+    """message_id and alerted_at (the tick, as a UTC timestamp) of every replayed alert."""
+    return first_alerts(rows, start, end, period_s, lookback_s).select(
+        "message_id", F.timestamp_seconds("alerted_at_s").alias("alerted_at"))
+
+
+def alert_latency(rows: DataFrame) -> DataFrame:
+    """Per alert that polling the match ``rows`` gives: seconds from the message to its poll."""
+    return first_alerts(rows, REPLAY_START, REPLAY_END).select(
+        "message_id", (F.col("alerted_at_s") - unix_seconds("date_ns")).alias("latency_s"))
 
 
 def approx_latency_quantiles(latency: DataFrame, accuracy: int = 10000) -> DataFrame:

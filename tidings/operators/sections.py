@@ -29,7 +29,8 @@ from tidings.sources.runlog import output_lines
 # A section header: the package manager's "==> Upgrading N outdated package(s)" line.
 HEADER = r"^==> Upgrading [0-9]+ outdated package"
 _HEADER_COUNT = r"^==> Upgrading ([0-9]+) outdated package"
-_MAX_COUNT = 2**62
+# Stands for a number too large to count to: the section then ends with the output.
+_ENDLESS = 2**62
 
 
 def _features(lines: Column) -> Column:
@@ -37,7 +38,7 @@ def _features(lines: Column) -> Column:
         # The prefix test is cheap and short-circuits the regex for most lines.
         h = x.startswith("==> Upgrading ") & x.rlike(HEADER)
         n = F.when(h, F.coalesce(F.regexp_extract(x, _HEADER_COUNT, 1).try_cast("bigint"),
-                                 F.lit(_MAX_COUNT)))
+                                 F.lit(_ENDLESS)))
         return F.struct(h.alias("h"), n.alias("n"), x.contains("->").alias("a"))
     return F.transform(lines, feat)
 
@@ -144,12 +145,15 @@ def runs_with_updates(run_steps: DataFrame) -> DataFrame:
 
 
 def truncated_sections(run_steps: DataFrame) -> DataFrame:
-    """Runs whose output ended while the section still expected arrow lines."""
+    """Runs whose output ended while the section still expected arrow lines.
+
+    A header that announces more packages than an int holds gives null counts.
+    """
     scans = section_scan(run_steps)
     cut = F.col("scan.started") & ~F.col("scan.stopped") & (F.col("scan.c") > 0)
     return scans.filter(cut).select(
-        "run_id", F.col("scan.declared").cast("int").alias("declared"),
-        F.col("scan.c").cast("int").alias("missing"))
+        "run_id", F.col("scan.declared").try_cast("int").alias("declared"),
+        F.col("scan.c").try_cast("int").alias("missing"))
 
 
 def hidden_digests(run_steps: DataFrame) -> DataFrame:

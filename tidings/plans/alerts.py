@@ -73,11 +73,14 @@ def project_matches(store, rule: AlertRule) -> DataFrame:
 def keyword_search(store, keywords, lookback, now, tz: str = "UTC") -> DataFrame:
     """Every recent match row, newest first, with a 1-based ``pos``.
 
-    ``keywords`` given as text are split on commas and trimmed.  A message in
+    ``keywords`` given as text are split on commas and trimmed; a list is taken as it is.
+    Without any keyword the search is an error.  A message in
     two chats appears twice.  Order: ``date_ns`` descending, then
     ``message_id`` descending, then sender ascending with nulls last.
     """
-    words = parse_keywords(keywords)
+    words = parse_keywords(keywords) if isinstance(keywords, str) else list(keywords)
+    if not any(words):
+        raise ValueError("a search needs at least one keyword")
     rows = with_message_date(match_rows(store, words, now, lookback), tz)
     rows = rows.select("message_id", "sender", "date_ns", "message_date", "text")
     ranked = with_position(rows, [F.col("date_ns").desc(), F.col("message_id").desc(),
@@ -129,16 +132,19 @@ def alerts_from_ranked(ranked: DataFrame, ledger_ids: DataFrame, rule: AlertRule
     ledger probe broadcast the candidate ids after that size check.
     """
     remaining = exclude_notified(ranked, ledger_ids, ranked_count)
-    collapsed = distinct_alerts(remaining, carry=("date_ns", "service", "text"))
-    rendered = with_message_date(collapsed, rule.tz) \
+    alerts = rendered_alerts(distinct_alerts(remaining, carry=("date_ns", "service", "text")), rule.tz)
+    return AlertRun(ranked, remaining, alerts, match_summary(ranked, parse_lookback(rule.lookback)))
+
+
+def rendered_alerts(rows: DataFrame, tz: str = "UTC", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts of rows with message_id, sender, date_ns, service and text; see ``keyword_alerts``."""
+    rendered = with_message_date(rows, tz) \
         .withColumn("display", normalize_sender(F.col("sender")))
     rendered = rendered.withColumn(
         "alert_text", alert_text(F.col("message_date"), F.col("display"), F.col("text")))
-    alerts = rendered.withColumn("payload", json_payload(F.col("alert_text"))).select(
+    return rendered.withColumn("payload", json_payload(F.col("alert_text"))).select(
         "message_id", "sender", "display", "service", "message_date", "text", "payload",
-        "date_ns")
-    lb = parse_lookback(rule.lookback)
-    return AlertRun(ranked, remaining, alerts, match_summary(ranked, lb))
+        "date_ns", *carry)
 
 
 def render_alerts(alerts: DataFrame) -> DataFrame:

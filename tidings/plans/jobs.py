@@ -62,7 +62,9 @@ class RunConfig:
 
     ``now`` is the scheduled poll at the end of the message history (the last
     half-hourly tick of the replay); ledger batches count 30-minute periods
-    from ``ledger_origin``, the first being 1.
+    from ``ledger_origin``, the first being 1.  ``state`` is a shared folder in
+    which the alert, digest and stream jobs keep ledgers, outboxes and stream
+    checkpoints between runs; without it each run starts afresh.
     """
 
     now: datetime = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -73,6 +75,11 @@ class RunConfig:
     heading: str = digest_plans.DEFAULT_HEADING
     advisory: str = digest_plans.DEFAULT_ADVISORY
     ledger_origin: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    state: str | None = None
+
+    def work(self, spark: SparkSession, name: str) -> str:
+        """The job's folder: below ``state``, where the next run finds it again, or a fresh one."""
+        return f"{self.state.rstrip('/')}/{name}" if self.state else new_work_dir(spark, name)
 
     def rule(self) -> alert_plans.AlertRule:
         return alert_plans.AlertRule(now=self.now, keywords=self.keywords,
@@ -198,7 +205,7 @@ def project_matches(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
 def keyword_search(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     """The ad-hoc search over the store; the number of rows found is logged."""
     store = read_store(spark, tables)
-    found = alert_plans.keyword_search(store, ", ".join(cfg.keywords), cfg.lookback, cfg.now, cfg.tz)
+    found = alert_plans.keyword_search(store, cfg.keywords, cfg.lookback, cfg.now, cfg.tz)
     work = new_work_dir(spark, "keyword_search")
     found.write.parquet(f"{work}/hits")
     written = spark.read.parquet(f"{work}/hits")
@@ -299,7 +306,7 @@ _ALERT_COLUMNS = ["message_id", "sender", "display", "service", "message_date",
 
 def keyword_alerts(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     """The scheduled alert job; returns the alerts it queued."""
-    job = run_alert_job(spark, tables, new_work_dir(spark, "keyword_alerts"), cfg)
+    job = run_alert_job(spark, tables, cfg.work(spark, "keyword_alerts"), cfg)
     return job.alerts.select(*_ALERT_COLUMNS)
 
 
@@ -351,8 +358,7 @@ def superseded_matches(spark: SparkSession, tables: str, cfg: RunConfig = DEFAUL
 
 
 def alert_latency(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    rows = _all_match_rows(spark, tables, cfg)
-    return history.alert_latency(history.replay_alerts(rows), rows)
+    return history.alert_latency(_all_match_rows(spark, tables, cfg))
 
 
 def approx_alert_latency_quantiles(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
@@ -432,13 +438,10 @@ def hidden_digests(spark: SparkSession, tables: str) -> DataFrame:
 
 def upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     """The digest job: one outbox row per run with a section; a rerun queues no second one."""
-    work = new_work_dir(spark, "upgrade_digest")
+    work = cfg.work(spark, "upgrade_digest")
     digests = digest_plans.upgrade_digest(_steps(spark, tables), cfg.term, cfg.heading, cfg.advisory)
-    digests.write.parquet(f"{work}/digests")
-    written = spark.read.parquet(f"{work}/digests")
-    outbox = Outbox(spark, f"{work}/outbox")
-    outbox.upsert(digest_keys(written))
-    outbox.upsert(digest_keys(written))
+    written = spark.read.parquet(write_unit(digests, f"{work}/digests", "batch_id", cfg.batch_id()))
+    Outbox(spark, f"{work}/outbox").upsert(digest_keys(written))
     return written
 
 
@@ -489,28 +492,24 @@ def ingest_messages(spark: SparkSession, tables: str) -> DataFrame:
     """
     work = new_work_dir(spark, "ingest_messages")
     msg = read_store(spark, tables).message
-    stream = message_stream(spark, tables, _pattern("message"))
+    stream = message_stream(spark, table_path(tables, "message"))
     run_to_end(message_store.start_ingest_stream(stream, f"{work}/store", f"{work}/checkpoint"))
     message_store.ingest(msg, f"{work}/store", 1_000_000)
     return message_store.store_rows(spark, f"{work}/store")
 
 
-def _pattern(name):
-    return f"{name}.parquet"
-
-
 def stream_alert_once(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    work = new_work_dir(spark, "stream_alert_once")
-    stream = message_stream(spark, tables, _pattern("message"))
+    work = cfg.work(spark, "stream_alert_once")
+    stream = message_stream(spark, table_path(tables, "message"))
     run_to_end(feeds.start_file_sink(feeds.alert_once(stream, cfg.keywords), f"{work}/out",
                                      f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_search(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    work = new_work_dir(spark, "stream_search")
+    work = cfg.work(spark, "stream_search")
     store = read_store(spark, tables)
-    stream = message_stream(spark, tables, _pattern("message"))
+    stream = message_stream(spark, table_path(tables, "message"))
     run_to_end(feeds.start_file_sink(feeds.search_feed(stream, store, cfg.keywords, cfg.tz),
                                      f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
@@ -518,15 +517,15 @@ def stream_search(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -
 
 def stream_step_failures(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_dir(spark, "stream_step_failures")
-    stream = run_steps_stream(spark, tables, _pattern("run_steps"))
+    stream = run_steps_stream(spark, table_path(tables, "run_steps"))
     run_to_end(feeds.start_file_sink(feeds.step_failures(stream), f"{work}/out",
                                      f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
-    work = new_work_dir(spark, "stream_upgrade_digest")
-    stream = run_steps_stream(spark, tables, _pattern("run_steps"))
+    work = cfg.work(spark, "stream_upgrade_digest")
+    stream = run_steps_stream(spark, table_path(tables, "run_steps"))
     run_to_end(feeds.start_digest_stream(stream, f"{work}/digests", f"{work}/outbox",
                                          f"{work}/checkpoint", term=cfg.term,
                                          heading=cfg.heading, advisory=cfg.advisory))
@@ -540,12 +539,12 @@ def stream_upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEF
 
 def stream_alerts(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     """The alert job on the message table read as a stream, with a data-driven clock."""
-    work = new_work_dir(spark, "stream_alerts")
+    work = cfg.work(spark, "stream_alerts")
     store = read_store(spark, tables)
     job = StreamAlerts(spark, store, work, ledger_history=[_ledger_path(tables)],
                        keywords=cfg.keywords, lookback=cfg.lookback, tz=cfg.tz,
-                       clock=event_clock(), ledger_origin=cfg.ledger_origin)
-    run_to_end(job.start(message_stream(spark, tables, _pattern("message"))))
+                       clock=event_clock(since=cfg.ledger_origin), ledger_origin=cfg.ledger_origin)
+    run_to_end(job.start(message_stream(spark, table_path(tables, "message"))))
     return job.alerts()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.functions.time import to_instant
-from tidings.sinks.units import read_units, unit_values, write_unit
+from tidings.sinks.units import read_units, write_unit
 from tidings.sources.store import read_ledger
 
 BATCH_PERIOD_S = 1800
@@ -34,20 +34,15 @@ class Ledger:
         self.root = root
 
     def rows(self, before_batch: int | None = None, except_batch: int | None = None) -> DataFrame:
-        """Ledger rows; appended units replace history rows of the same batch."""
+        """Ledger rows: all of history, and the appended batches except ``except_batch``."""
         hist = read_ledger(self.spark, self.history)
         if self.root is not None:
             appended = read_units(self.spark, self.root, "batch_id", schemas.LEDGER)
-            own = [(int(v),) for v in unit_values(self.spark, self.root, "batch_id")]
-            if own:
-                # The batch ids are already listed on the driver, so their size is known.
-                own_df = self.spark.createDataFrame(own, "batch_id long")
-                hist = hist.join(F.broadcast(own_df), "batch_id", "left_anti")
+            if except_batch is not None:
+                appended = appended.filter(F.col("batch_id") != except_batch)
             hist = hist.unionByName(appended)
         if before_batch is not None:
             hist = hist.filter(F.col("batch_id") < before_batch)
-        if except_batch is not None:
-            hist = hist.filter(F.col("batch_id") != except_batch)
         return hist
 
     def ids(self, **kw) -> DataFrame:

@@ -7,12 +7,13 @@ let a late, older match alert), so each micro-batch is handled in
 1. the batch's matches are appended to a candidates table partitioned by UTC
    day, so later batches read only the days inside the lookback (a replayed
    batch appends copies, which the pass removes like any repeated row);
-2. ``now`` for the batch comes from the clock on the first attempt and is
-   stored, so a replayed batch reuses it;
-3. the alert pass runs over the candidates inside the lookback, against the
-   ledger history plus the stream's ledger rows of *earlier* batches;
-4. the batch's alerts and outbox rows are written as replaceable units keyed by
-   the batch id, and its ledger rows are appended under that batch id, so a
+2. the clock gives the polls that the batch stands for, from the one after the
+   last batch's to ``now``; they are stored, so a replayed batch reuses them;
+3. every one of those polls is run over the candidates, in one plan, against the
+   ledger history plus the stream's ledger rows of *earlier* batches.  So a
+   batch that spans many periods, as after a pause, alerts like polling would;
+4. the batch's alerts and ledger rows are written as replaceable units keyed by
+   the batch id, and its notifications are merged into the outbox by key, so a
    replay neither alerts twice nor changes what earlier batches see.
 """
 
@@ -27,43 +28,64 @@ from pyspark.sql import types as T
 
 from tidings import schemas
 from tidings.functions.text import DEFAULT_KEYWORDS
-from tidings.functions.time import APPLE_EPOCH_OFFSET, NANOS, cutoff_seconds, day_of_seconds, to_instant, unix_seconds
+from tidings.functions.time import cutoff_seconds, day_of_seconds, local_text, to_instant, unix_seconds
 from tidings.operators.filters import inbound_only, match_keywords, non_empty_text
-from tidings.plans.alerts import AlertRule, keyword_alerts
+from tidings.operators.history import first_alerts
+from tidings.operators.ranking import exclude_notified
+from tidings.plans.alerts import match_rows, rendered_alerts
 from tidings.session import path_exists
 from tidings.sinks.ledger import batch_for
-from tidings.sinks.outbox import alert_keys
+from tidings.sinks.outbox import Outbox, alert_keys
 from tidings.sinks.units import latest_attempt, read_units, write_unit
 from tidings.sources.store import read_ledger
 
-Clock = Callable[[DataFrame, int, datetime | None], datetime]
+# Given the batch's matches and the last poll before it, the first and last poll of the batch.
+Clock = Callable[[DataFrame, datetime | None], tuple[datetime, datetime]]
+PERIOD_S = 1800
 
 _CANDIDATES = T.StructType([*schemas.MESSAGE.fields, T.StructField("day", T.DateType())])
 _STREAM_LEDGER = T.StructType([*schemas.LEDGER.fields, T.StructField("epoch", T.LongType())])
 
 
-def wall_clock(_matches: DataFrame, _batch_id: int, _previous: datetime | None) -> datetime:
-    """Processing time: the moment the batch is first handled."""
-    return datetime.now(timezone.utc)
+def wall_clock(_matches: DataFrame, previous: datetime | None) -> tuple[datetime, datetime]:
+    """Processing time: polls every period up to now, from the first after the last batch's."""
+    now = datetime.now(timezone.utc).replace(microsecond=0)
+    missed = int((now - previous).total_seconds() - 1) // PERIOD_S if previous else 0
+    return now - timedelta(seconds=max(missed, 0) * PERIOD_S), now
 
 
-def event_clock(period_s: int = 1800) -> Clock:
-    """Data time: the poll tick after the newest match so far (never moving backwards).
+def event_clock(period_s: int = PERIOD_S, ahead: timedelta = timedelta(days=1),
+                since: datetime | None = None) -> Clock:
+    """Data time: the polls that the batch's own matches fall into (never moving backwards).
 
-    Useful to replay history through the stream; reads the max of one column
-    of the batch's own matches.
+    Useful to replay history through the stream.  Matches dated more than ``ahead`` of the
+    wall clock are wrong and do not move the time; nor do those before ``since``, when polling
+    began.
     """
-    def clock(matches: DataFrame, _batch_id: int, previous: datetime | None) -> datetime:
-        top = matches.agg(F.max("date_ns").alias("m")).first().m
-        start = previous or datetime(1970, 1, 1, tzinfo=timezone.utc)
-        if top is None:
-            return start
-        secs = top // NANOS + APPLE_EPOCH_OFFSET
-        tick = -(-(secs + 1) // period_s) * period_s
-        return max(start, datetime.fromtimestamp(tick, tz=timezone.utc))
+    def clock(matches: DataFrame, previous: datetime | None) -> tuple[datetime, datetime]:
+        second = unix_seconds("date_ns")
+        latest = int((datetime.now(timezone.utc) + ahead).timestamp())
+        earliest = int(since.timestamp()) if since else 0
+        span = matches.filter((second >= earliest) & (second <= latest)).agg(F.min(second).alias("lo"), F.max(second).alias("hi")).first()
+        after = lambda s: datetime.fromtimestamp((s // period_s + 1) * period_s, tz=timezone.utc)
+        if span.hi is None:
+            start = previous or datetime(1970, 1, 1, tzinfo=timezone.utc)
+            return start, start
+        if previous is None:
+            return after(span.lo), after(span.hi)
+        now = max(previous, after(span.hi))
+        return min(previous + timedelta(seconds=period_s), now), now
     return clock
 
 
+_ALERT = T.StructType([
+    T.StructField("message_id", T.LongType()), T.StructField("sender", T.StringType()),
+    T.StructField("display", T.StringType()), T.StructField("service", T.StringType()),
+    T.StructField("message_date", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("payload", T.StringType()), T.StructField("date_ns", T.LongType()),
+    T.StructField("alerted_at", T.StringType()), T.StructField("epoch", T.LongType())])
+
+
 class StreamAlerts:
     """State folders and the ``foreachBatch`` handler of one alert stream."""
 
@@ -84,20 +106,22 @@ class StreamAlerts:
     def _dir(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def _tick(self, batch_id: int) -> datetime | None:
-        path = latest_attempt(self.spark, self._dir("ticks"), "epoch", batch_id)
+    def _stored_polls(self, batch_id: int) -> tuple[datetime, datetime] | None:
+        path = latest_attempt(self.spark, self._dir("polls"), "epoch", batch_id)
         if path is None:
             return None
-        return to_instant(self.spark.read.parquet(path).first().now)
+        row = self.spark.read.parquet(path).first()
+        return to_instant(row.start), to_instant(row.now)
 
-    def _now(self, matches: DataFrame, batch_id: int) -> datetime:
-        stored = self._tick(batch_id)
+    def _polls(self, matches: DataFrame, batch_id: int) -> tuple[datetime, datetime]:
+        stored = self._stored_polls(batch_id)
         if stored is not None:
             return stored
-        now = self.clock(matches, batch_id, self._tick(batch_id - 1))
-        write_unit(self.spark.createDataFrame([(now.isoformat(),)], "now string"),
-                   self._dir("ticks"), "epoch", batch_id)
-        return now
+        last = self._stored_polls(batch_id - 1)
+        start, now = self.clock(matches, last[1] if last else None)
+        write_unit(self.spark.createDataFrame([(start.isoformat(), now.isoformat())], "start string, now string"),
+                   self._dir("polls"), "epoch", batch_id)
+        return start, now
 
     def _candidates(self, now: datetime) -> DataFrame:
         path = self._dir("candidates")
@@ -109,12 +133,9 @@ class StreamAlerts:
             .filter(F.col("day") >= F.lit(first_day)).drop("day")
 
     def _earlier_ledger(self, batch_id: int) -> DataFrame:
-        path = self._dir("ledger")
-        hist = read_ledger(self.spark, self.history)
-        if not path_exists(self.spark, path):
-            return hist.select("message_id")
-        own = self.spark.read.schema(_STREAM_LEDGER).parquet(path).filter(F.col("epoch") < batch_id)
-        return hist.select("message_id").unionByName(own.select("message_id"))
+        own = read_units(self.spark, self._dir("ledger"), "epoch", _STREAM_LEDGER).filter(F.col("epoch") < batch_id)
+        history = read_ledger(self.spark, self.history)
+        return history.select("message_id").unionByName(own.select("message_id"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -122,20 +143,22 @@ class StreamAlerts:
             .select(*schemas.MESSAGE.fieldNames())
         matches.withColumn("day", day_of_seconds(unix_seconds("date_ns"))) \
             .write.mode("append").partitionBy("day").parquet(self._dir("candidates"))
-        now = self._now(matches, batch_id)
-        store = type(self.store)(self._candidates(now), self.store.handle, self.store.chat,
+        start, now = self._polls(matches, batch_id)
+        store = type(self.store)(self._candidates(start), self.store.handle, self.store.chat,
                                  self.store.chat_message_join)
-        ledger_ids = self._earlier_ledger(batch_id).distinct()
-        run = keyword_alerts(store, ledger_ids,
-                             AlertRule(now=now, keywords=tuple(self.keywords),
-                                       lookback=self.lookback, tz=self.tz))
-        stamped = run.alerts.withColumn("alerted_at", F.lit(now.isoformat()))
+        lookback_s = int(now.timestamp()) - cutoff_seconds(now, self.lookback)
+        fired = first_alerts(match_rows(store, self.keywords), start, now, PERIOD_S, lookback_s,
+                             carry=("service", "text"))
+        fired_path = write_unit(fired, self._dir("fired"), "epoch", batch_id)
+        fired = spark.read.parquet(fired_path)
+        fresh = exclude_notified(fired, self._earlier_ledger(batch_id), fired.count())
+        stamped = rendered_alerts(fresh, self.tz, carry=("alerted_at_s",)) \
+            .withColumn("alerted_at", F.translate(local_text(F.col("alerted_at_s"), "UTC"), " ", "T")).drop("alerted_at_s")
         written = spark.read.parquet(write_unit(stamped, self._dir("alerts"), "epoch", batch_id))
-        write_unit(alert_keys(written), self._dir("outbox"), "epoch", batch_id)
+        Outbox(spark, self._dir("outbox")).upsert(alert_keys(written))
         period = batch_for(now, self.origin)
-        written.select("message_id", F.lit(period).cast("long").alias("batch_id"),
-                       F.lit(batch_id).cast("long").alias("epoch")) \
-            .write.mode("append").partitionBy("epoch").parquet(self._dir("ledger"))
+        write_unit(written.select("message_id", F.lit(period).cast("long").alias("batch_id")),
+                   self._dir("ledger"), "epoch", batch_id)
 
     def start(self, messages: DataFrame, available_now: bool = True,
               processing_time: str = "30 minutes"):
@@ -147,10 +170,4 @@ class StreamAlerts:
 
     def alerts(self) -> DataFrame:
         """Every alert sent so far, with the batch that sent it."""
-        schema = T.StructType([
-            T.StructField("message_id", T.LongType()), T.StructField("sender", T.StringType()),
-            T.StructField("display", T.StringType()), T.StructField("service", T.StringType()),
-            T.StructField("message_date", T.StringType()), T.StructField("text", T.StringType()),
-            T.StructField("payload", T.StringType()), T.StructField("date_ns", T.LongType()),
-            T.StructField("alerted_at", T.StringType()), T.StructField("epoch", T.LongType())])
-        return read_units(self.spark, self._dir("alerts"), "epoch", schema)
+        return read_units(self.spark, self._dir("alerts"), "epoch", _ALERT)
