@@ -21,14 +21,14 @@ SIEVE = 24
 
 
 def seeds(key: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and hashes of each mask; a document shorter than a mask has one seed of all its words."""
-    counts = np.diff(first)
+    """Positions and hashes of each mask; a document shorter than a mask has none."""
+    counts, factor = np.diff(first), mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
     for number, mask in enumerate(MASKS):
         n = len(mask)
         if len(key) >= n:
             total = np.full(len(key) - n + 1, number, np.uint64)
             for j in (j for j in range(n) if mask[j] == "1"):
-                total += key[j:len(key) - n + 1 + j] * np.uint64(2 * mix(np.array([j + 1], np.uint64))[0] | np.uint64(1))
+                total += key[j:len(key) - n + 1 + j] * factor[j]
             last = np.repeat(first[1:], counts)[:len(total)]
             at = np.flatnonzero(np.arange(len(total)) + n <= last)
             yield at, mix(total[at])
