@@ -23,6 +23,8 @@ REGISTERS, BAND = 250, 5
 BASE, RATE = 1.001, 20.0
 #: Estimates below this are not verified: more than five standard errors under the limit.
 PROMISING = 0.6
+#: Bytes of registers or sets that are broadcast at most; more are shuffled.
+BROADCAST = 16 << 20
 
 
 def registers(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -104,6 +106,16 @@ def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
+def _of(members: DataFrame, facts: DataFrame, payload: str) -> DataFrame:
+    """``facts`` for joining pairs of ``members``: broadcast if the members' own are small.
+
+    Many pairs of few documents, as in a large group of copies, then travel as ids alone.
+    """
+    own = facts.join(members.select("id").distinct(), "id", "left_semi")
+    size = own.agg(F.sum(F.octet_length(payload))).first()[0] or 0
+    return own.hint("broadcast") if size <= BROADCAST else facts
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar sets of shingles.
 
@@ -147,8 +159,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          .select("band", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("at"))
         pairs = members.join(leaders, "band").where((F.col("place") > F.col("at")) & (F.col("root") != F.col("root_a"))) \
                        .select("a", F.col("id").alias("b")).distinct()
-        near = _both(pairs, facts).mapInArrow(_promising, "a long, b long")
-        links = _both(near, full).mapInArrow(_linked, "a long, b long")
+        near = _both(pairs, _of(members, facts, "registers")).mapInArrow(_promising, "a long, b long")
+        links = _both(near, _of(members, full, "shingles")).mapInArrow(_linked, "a long, b long")
         edges = _both(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
         merged = connected(edges).select(F.col("id").alias("root"), F.col("root").alias("to"))
         renamed = lambda df: df.join(merged, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
