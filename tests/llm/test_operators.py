@@ -151,6 +151,26 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert deduplicate(odd).columns == odd.columns
 
 
+def test_large_group_of_near_copies_equals_brute_force(spark):
+    """Copies with few to many changed words, so that later rounds compare outsiders with the group."""
+    draw = np.random.default_rng(5)
+    base, texts = prose(9, 150).split(), {}
+    for i in range(150):
+        words = list(base)
+        for at in draw.choice(len(words), i // 15, replace=False):
+            words[at] = f"changed{draw.integers(3)}" if i % 2 else f"own{i}at{at}"
+        texts[i] = words
+    sets = {i: {tuple(w[j:j + 5]) for j in range(len(w) - 4)} for i, w in texts.items()}
+    links = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])] for a in sets}
+    least = {i: i for i in sets}
+    for _ in sets:
+        least = {a: min(least[b] for b in links[a]) for a in sets}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == least
+    assert len(set(least.values())) > 10
+
+
 def test_shards_are_balanced_and_whole(spark, odd, empty):
     docs = spark.createDataFrame([(i, "é" * (i * 37 % 400)) for i in range(3000)], "doc_id long, text string").repartition(9)
     rows = shard_by_bytes(docs, 24).orderBy("doc_id").collect()

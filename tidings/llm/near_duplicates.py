@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ REGISTERS, BAND = 250, 5
 BASE, RATE = 1.001, 20.0
 #: Estimates below this are not verified: more than five standard errors under the limit.
 PROMISING = 0.6
+#: Bytes of registers or shingles that one task compares at a time.
+CELL = 8 << 20
 
 
 def registers(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -78,23 +80,55 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], ["id", "shingles"])
 
 
-def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            side = lambda c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            like = likely_similarity(side("registers_a"), side("registers_b"), batch.column("n_a").to_numpy(),
-                                     batch.column("n_b").to_numpy())
-            yield batch.select(["a", "b"]).filter(pa.array(like >= PROMISING))
+        for i, row in zip(batch.column("id").to_pylist(), batch.column("shingles")):
+            values = np.frombuffer(row.as_buffer(), np.int64)
+            for at in range(0, len(values), 2**16):
+                part = values[at:at + 2**16]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), i)), pa.array(part)], ["id", "shingle"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            common = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
-            keep.append(100 * common >= LINK * (len(x) + len(y) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _places(pairs: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the two sides of each pair are among the rows of ``held``."""
+    ids = held["id"].to_numpy()
+    order = np.argsort(ids)
+    return tuple(order[np.searchsorted(ids, pairs[side].to_numpy(), sorter=order)] for side in "ab")
+
+
+def _promising(pairs: pa.Table, held: pa.Table) -> pa.Table:
+    x, y = _places(pairs, held)
+    n = held["n"].to_numpy()
+    rows = np.frombuffer(b"".join(held["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    like = likely_similarity(rows[x], rows[y], n[x], n[y])
+    found = pa.table({"a": pairs["a"], "b": pairs["b"], "bytes": 8 * (n[x] + n[y])})
+    return found.filter(pa.array(like >= PROMISING))
+
+
+def _linked(pairs: pa.Table, held: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(row.as_buffer(), np.uint64) for row in held["shingles"]]
+    keep = []
+    for i, j in zip(*_places(pairs, held)):
+        x, y = sets[i], sets[j]
+        common = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+        keep.append(100 * common >= LINK * (len(x) + len(y) - common))
+    return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _compare(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``test`` to pairs (a, b, bytes) and the ``values`` (by id) of their sides.
+
+    Pairs are dealt to cells by their sides' hashes, and a cell is sent each value once for all
+    its pairs, not once for each.  There are as many cells as keep one near CELL bytes; a side
+    with more pairs than that is spread over several.
+    """
+    load = pairs.groupBy("b").agg(F.sum("bytes").alias("load")).agg(F.max("load").alias("most"), F.sum("load").alias("all")).first()
+    across = 1 + (load["most"] or 0) // CELL
+    down = 1 + (load["all"] or 0) // (CELL * across)
+    cell = F.pmod(F.xxhash64("b"), F.lit(down)) * across + F.pmod(F.xxhash64("a"), F.lit(across))
+    dealt = pairs.withColumn("cell", cell)
+    needed = dealt.select(F.explode(F.array("a", "b")).alias("id"), F.col("cell").alias("of")).distinct()
+    return dealt.groupBy("cell").cogroup(needed.join(values, "id").groupBy("of")).applyInArrow(test, schema)
 
 
 def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -104,6 +138,13 @@ def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
+def _lone_shingles(full: DataFrame, members: DataFrame) -> DataFrame:
+    """For each set among ``members``, how many of its shingles none of the others has (id, lone)."""
+    rows = full.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_elements, "id long, shingle long")
+    lone = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1")
+    return lone.groupBy("id").agg(F.count("*").alias("lone"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar sets of shingles.
 
@@ -115,7 +156,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     registers are then compared with the first of their band, and linked ones merged; only
     bands that still hold different components go on, with eight times as many firsts each
     round, until none is left that has not been compared.  So a large group of copies costs a
-    comparison each, and no band is cut short.
+    comparison each, and no band is cut short.  Shingles that only one of the sets still in
+    question has cannot be in an intersection; pairs that they keep under the limit are skipped.
 
     Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (whether that
     is the document's own).  Null and texts without words have no shingles and form groups of
@@ -129,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     facts = sets.select("id", F.col("n_shingles").alias("n"), "registers")
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("registers"), i * 2 * BAND + 1, F.lit(2 * BAND))))
-    rows = facts.select("id", F.explode(bands).alias("band"))
+    rows = facts.select("id", "n", F.col("n").alias("usable"), F.explode(bands).alias("band"))
     shared = rows.groupBy("band").count().where("count > 1").select("band")
     members = materialize(rows.join(shared, "band").withColumn("root", F.col("id")))
     ids = materialize(members.select("id").distinct())
@@ -143,12 +185,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         members = materialize(members.join(mixed, "band", "left_semi").withColumn("place", place))
         if members.isEmpty():
             break
+        if seen == 1:
+            usable = facts.join(_lone_shingles(full, members), "id", "left") \
+                          .select("id", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("usable"))
+            members = materialize(members.drop("n", "usable").join(usable, "id"))
         leaders = members.where((F.col("place") > seen) & (F.col("place") <= upto)) \
-                         .select("band", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("at"))
-        pairs = members.join(leaders, "band").where((F.col("place") > F.col("at")) & (F.col("root") != F.col("root_a"))) \
-                       .select("a", F.col("id").alias("b")).distinct()
-        near = _both(pairs, facts).mapInArrow(_promising, "a long, b long")
-        links = _both(near, full).mapInArrow(_linked, "a long, b long")
+                         .select("band", *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "place", "n", "usable")])
+        common = F.least("usable", "usable_a")
+        pairs = members.join(leaders, "band") \
+                       .where((F.col("place") > F.col("place_a")) & (F.col("root") != F.col("root_a"))
+                              & (100 * common >= LINK * (F.col("n") + F.col("n_a") - common))) \
+                       .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = materialize(pairs.withColumn("bytes", F.lit(4 * REGISTERS).cast("long")))
+        near = materialize(_compare(pairs, facts, _promising, "a long, b long, bytes long"))
+        links = _compare(near, full, _linked, "a long, b long")
         edges = _both(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
         merged = connected(edges).select(F.col("id").alias("root"), F.col("root").alias("to"))
         renamed = lambda df: df.join(merged, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
