@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidings.functions.render import json_payload
 from tidings.functions.text import DEFAULT_KEYWORDS, normalize_sender
 from tidings.functions.time import local_text, unix_seconds
 from tidings.ml.outage import outage_text_classifier as classify_outages
-from tidings.operators import history, insights, quality, runs, sections
+from tidings.operators import fleet, history, insights, quality, runs, sections
 from tidings.operators.arrivals import late_arrivals as lateness
 from tidings.operators.filters import (
     distinct_messages,
@@ -388,6 +389,12 @@ def outage_text_classifier(spark: SparkSession, tables: str, cfg: RunConfig = DE
     return spark.read.parquet(f"{work}/scores")
 
 
+def keyword_gaps(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Phrases of alerted messages that the keywords miss, and how common each is elsewhere."""
+    ids = read_ledger_ids(spark, _ledger_path(tables))
+    return insights.keyword_gaps(read_store(spark, tables).message, ids, cfg.keywords)
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that arrived after a newer one, with how many seconds late."""
     return lateness(read_store(spark, tables).message)
@@ -445,6 +452,25 @@ def upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
     return written
 
 
+def fleet_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """The daily fleet digest; each day's notification is queued, replacing that of an earlier run."""
+    work = cfg.work(spark, "fleet_digest")
+    days = fleet.fleet_digest(_steps(spark, tables), cfg.term)
+    written = spark.read.parquet(write_unit(days, f"{work}/days", "batch_id", cfg.batch_id()))
+    key = F.concat(F.lit("fleet-"), F.col("day").cast("string")).alias("key")
+    Outbox(spark, f"{work}/outbox").upsert(
+        written.select(key, json_payload(fleet.fleet_text(cfg.term)).alias("payload")))
+    return written
+
+
+def pending_upgrades(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.pending_upgrades(_steps(spark, tables))
+
+
+def confirm_upgrades(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.confirm_upgrades(_steps(spark, tables))
+
+
 def step_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return runs.step_outcomes(_steps(spark, tables))
 
