@@ -9,11 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidings.llm.components import connected
 from tidings.llm.words import mix, shingles, slices, split_words
-from tidings.session import materialize
+from tidings.session import materialize, new_work_dir
 
 #: Words of a shingle; a link takes an intersection of at least this share of the union, in hundredths.
 SIZE, LINK = 5, 75
@@ -23,6 +22,8 @@ REGISTERS, BAND = 250, 5
 BASE, RATE = 1.001, 20.0
 #: Estimates below this are not verified: more than five standard errors under the limit.
 PROMISING = 0.6
+#: Longs of a set's bitmap, in which each shingle sets one bit.
+LONGS = 16
 #: Bytes of registers or shingles that one task compares at a time.
 CELL = 8 << 20
 
@@ -58,6 +59,13 @@ def likely_similarity(mine: np.ndarray, theirs: np.ndarray, n: np.ndarray, m: np
     return (low + high) / 2
 
 
+def bitmaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, LONGS longs with the bits of its shingles."""
+    bits = np.zeros((len(first) - 1, 64 * LONGS), bool)
+    bits[np.repeat(np.arange(len(first) - 1), np.diff(first)), values % np.uint64(64 * LONGS)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         values, first = shingles(split_words(batch.column("text")), SIZE)
@@ -69,8 +77,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, row in zip(full, registers(values, np.append(first[full], len(values)))):
                 found[i] = row.tobytes()
                 names[i] = hashlib.blake2b(values[first[i]:first[i + 1]].tobytes(), digest_size=16).digest()
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(names, pa.binary()),
-                                          pa.array(found, pa.binary())], ["doc_id", "n_shingles", "set_key", "registers"])
+        bits = pa.ListArray.from_arrays(np.arange(0, LONGS * len(sizes) + 1, LONGS, np.int32), bitmaps(values, first).ravel())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes), pa.array(names, pa.binary()), pa.array(found, pa.binary()), bits],
+            ["doc_id", "n_shingles", "set_key", "registers", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +90,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], ["id", "shingles"])
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i, row in zip(batch.column("id").to_pylist(), batch.column("shingles")):
-            values = np.frombuffer(row.as_buffer(), np.int64)
-            for at in range(0, len(values), 2**16):
-                part = values[at:at + 2**16]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), i)), pa.array(part)], ["id", "shingle"])
-
-
 def _places(pairs: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Where the two sides of each pair are among the rows of ``held``."""
     ids = held["id"].to_numpy()
@@ -138,11 +139,25 @@ def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _lone_shingles(full: DataFrame, members: DataFrame) -> DataFrame:
-    """For each set among ``members``, how many of its shingles none of the others has (id, lone)."""
-    rows = full.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_elements, "id long, shingle long")
-    lone = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1")
-    return lone.groupBy("id").agg(F.count("*").alias("lone"))
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` from a table in the shared folder, which is smaller than a checkpoint of its rows."""
+    path = new_work_dir(df.sparkSession, "near_duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _possible(bits: bool) -> F.Column:
+    """Whether a pair's sets of ``n`` and ``n_a`` shingles can have enough in common for a link.
+
+    A bit that only one set's bitmap has stands for a shingle that the other lacks.
+    """
+    lacks = lambda x, y: sum(F.bit_count(F.col(x)[i].bitwiseAND(F.bitwise_not(F.col(y)[i]))) for i in range(LONGS))
+    least = LINK * (F.col("n") + F.col("n_a"))
+    enough = ((100 + LINK) * F.col("n") >= least) & ((100 + LINK) * F.col("n_a") >= least)
+    if bits:
+        enough &= (100 + LINK) * (F.col("n") - lacks("bits", "bits_a")) >= least
+        enough &= (100 + LINK) * (F.col("n_a") - lacks("bits_a", "bits")) >= least
+    return enough
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -153,11 +168,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     intersection of their sets is at least three quarters of the union.
 
     Equal sets are reduced to one before anything is compared.  Sets that share a band of
-    registers are then compared with the first of their band, and linked ones merged; only
-    bands that still hold different components go on, with eight times as many firsts each
-    round, until none is left that has not been compared.  So a large group of copies costs a
-    comparison each, and no band is cut short.  Shingles that only one of the sets still in
-    question has cannot be in an intersection; pairs that they keep under the limit are skipped.
+    registers are then compared with the first of their band in a hashed order, and linked ones
+    merged; only bands that still hold different components go on, with about eight times as
+    many firsts each round, until none is left that has not been compared.  So a large group of
+    copies costs a comparison each, and no band is cut short.  Pairs whose bitmaps show that too
+    few shingles can be common are skipped.
 
     Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (whether that
     is the document's own).  Null and texts without words have no shingles and form groups of
@@ -165,44 +180,48 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unless its group has no other, and is then kept.  An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, registers binary"))
+    sketches = _written(texts.mapInArrow(
+        _sketch, "doc_id long, n_shingles long, set_key binary, registers binary, bits array<long>"))
     firsts = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).where("id is not null")
     sets = sketches.withColumnRenamed("doc_id", "id").join(firsts, ["set_key", "id"]).dropDuplicates(["id"])
-    facts = sets.select("id", F.col("n_shingles").alias("n"), "registers")
+    facts = _written(sets.select("id", F.col("n_shingles").alias("n"), "registers", "bits"))
+    shingles_of = lambda ids: texts.withColumnRenamed("doc_id", "id").join(ids.select("id").distinct(), "id", "left_semi") \
+                                   .mapInArrow(_sets, "id long, shingles binary")
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("registers"), i * 2 * BAND + 1, F.lit(2 * BAND))))
-    rows = facts.select("id", "n", F.col("n").alias("usable"), F.explode(bands).alias("band"))
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
-    members = materialize(rows.join(shared, "band").withColumn("root", F.col("id")))
-    ids = materialize(members.select("id").distinct())
-    facts = materialize(facts.join(ids, "id", "left_semi"))
-    full = materialize(texts.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"))
-    roots, seen, upto = ids.withColumn("root", F.col("id")), 0, 1
+    roots = facts.select("id", F.col("id").alias("root"))
+    members = facts.select("id", "n", F.col("id").alias("root"), F.explode(bands).alias("band"))
+    order = F.xxhash64("id") / 2.0**64 + 0.5
+    seen, upto = 0, 1
     while True:
-        mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y")) \
-                       .where((F.col("x") != F.col("y")) & (F.col("n") > seen + 1)).select("band")
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("id"), "id"))
-        members = materialize(members.join(mixed, "band", "left_semi").withColumn("place", place))
+        mixed = members.groupBy("band").agg(F.count("*").alias("size"), F.min(order).alias("first"),
+                                            F.min("root").alias("x"), F.max("root").alias("y")) \
+                       .where((F.col("x") != F.col("y")) & (F.col("size") > seen)).drop("x", "y")
+        members = members.select("band", "id", "n", "root", *["bits"] * (seen > 1)).join(mixed, "band")
+        if seen == 1:
+            members = members.join(facts.select("id", "bits"), "id")
+        members = _written(members)
         if members.isEmpty():
             break
         if seen == 1:
-            usable = facts.join(_lone_shingles(full, members), "id", "left") \
-                          .select("id", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("usable"))
-            members = materialize(members.drop("n", "usable").join(usable, "id"))
-        leaders = members.where((F.col("place") > seen) & (F.col("place") <= upto)) \
-                         .select("band", *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "place", "n", "usable")])
-        common = F.least("usable", "usable_a")
-        pairs = members.join(leaders, "band") \
-                       .where((F.col("place") > F.col("place_a")) & (F.col("root") != F.col("root_a"))
-                              & (100 * common >= LINK * (F.col("n") + F.col("n_a") - common))) \
-                       .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
-        pairs = materialize(pairs.withColumn("bytes", F.lit(4 * REGISTERS).cast("long")))
-        near = materialize(_compare(pairs, facts, _promising, "a long, b long, bytes long"))
+            full = _written(shingles_of(members))
+        place = members.withColumn("place", order)
+        before, now = (F.greatest("first", F.lit(count) / F.col("size")) for count in (seen, upto))
+        leaders = place.where((F.col("place") <= now) & ((F.col("place") > before) | F.lit(seen == 0))) \
+                       .select("band", *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "place", "n", *["bits"] * (seen > 0))])
+        later = (F.col("place") > F.col("place_a")) | ((F.col("place") == F.col("place_a")) & (F.col("id") > F.col("id_a")))
+        pairs = place.join(leaders, (place["band"] == leaders["band"]) & (F.col("root") != F.col("root_a"))
+                           & later & _possible(seen > 0)) \
+                     .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = _written(pairs.withColumn("bytes", F.lit(4 * REGISTERS).cast("long")))
+        near = _written(_compare(pairs, facts.select("id", "n", "registers"), _promising, "a long, b long, bytes long"))
+        if seen == 0:
+            full = shingles_of(near.select(F.explode(F.array("a", "b")).alias("id")))
         links = _compare(near, full, _linked, "a long, b long")
         edges = _both(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
         merged = connected(edges).select(F.col("id").alias("root"), F.col("root").alias("to"))
         renamed = lambda df: df.join(merged, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
-        roots, members = materialize(renamed(roots)), renamed(members.drop("place"))
+        roots, members = materialize(renamed(roots)), renamed(members)
         seen, upto = upto, upto * 8
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     groups = firsts.join(roots.join(least, "root").select("id", "component_id"), "id", "left") \
