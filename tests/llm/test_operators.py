@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm import language_model, languages, pieces, token_counts, toxicity
 from tidings.llm.components import connected
-from tidings.llm.decontamination import decontaminate, find_leaks
+from tidings.llm.decontamination import LEAST, MASKS, decontaminate, find_leaks
 from tidings.llm.licenses import KNOWN, find_licenses
 from tidings.llm.near_duplicates import deduplicate, near_duplicates
 from tidings.llm.shards import shard_by_bytes
@@ -108,6 +109,21 @@ def test_leaks_survive_substitutions(spark, odd, empty):
     assert find_leaks(empty, bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_every_placement_of_substitutions_is_found(spark):
+    for length in range(LEAST, 2 * LEAST):
+        changed = np.array([sum(1 << i for i in c) for c in combinations(range(length), length // 5)])
+        missed = np.ones(len(changed), bool)
+        for mask in MASKS:
+            for at in range(length - len(mask) + 1):
+                missed &= changed & (int(mask[::-1], 2) << at) != 0
+        assert not missed.any(), length
+    words = prose(11, 15).split()
+    texts = [" ".join("other" if i in c else w for i, w in enumerate(words)) for c in combinations(range(15), 3)]
+    docs = spark.createDataFrame([(i, f"before {t} after") for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert find_leaks(docs, bench).count() == len(texts) == 455
+
+
 def test_licenses_by_canonical_text(spark, odd, empty):
     mit = dict(reversed(KNOWN))["MIT"]
     texts = ["Copyright (c) 2020 A. Person\n\n" + mit.replace(",", " ,").upper(), "some text\nReleased under the MIT Licence!\nmore",

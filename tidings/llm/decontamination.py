@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tidings.llm.words import mix, slices, split_words
 
-#: Word positions that a seed compares (1) and ignores (0).  Of any 12 words in a row with one
-#: substitution, and nearly all with two, at least one seed misses the substituted ones.
-MASKS = ("111111110000", "000011111111", "110110110111")
+#: Word positions that a seed compares (1) and ignores (0).  Wherever up to a fifth of the words
+#: of a passage of 13 to 25 are substituted, at least one seed misses them all.  A longer passage
+#: can be cut into such ones, of which at least one has no greater share substituted.
+MASKS = ("1111011", "110100010011", "110101011", "1110111")
 #: An overlap has so many words at least, and this share of them equal.
 LEAST, SHARE = 13, 0.8
 #: Bits of a hash that the first sieve looks at; it takes 2 ** SIEVE bytes whatever it is made from.
@@ -83,7 +84,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretch(same: np.ndarray, offset: int) -> tuple[int, int, int]:
-    """Length, equal words and start of the longest stretch with enough equal words, edges equal.
+    """Length, equal words and start of the longest stretch with enough equal words.
+
+    Substituted words at its edges count towards ``LEAST``, but not to the length returned.
 
     With a score that rises at an equal word and falls at another, a stretch from i to j is
     good enough if the score after j is no less than before i.  The least score so far falls
@@ -95,10 +98,9 @@ def _stretch(same: np.ndarray, offset: int) -> tuple[int, int, int]:
     length = end - np.arange(len(score))
     i = int(length.argmax())
     where = np.flatnonzero(same[i:i + length[i]]) + i
-    if not len(where):
+    if length[i] < LEAST:
         return 0, 0, 0
-    size = int(where[-1] - where[0] + 1)
-    return (size, len(where), int(where[0]) + offset) if size >= LEAST else (0, 0, 0)
+    return int(where[-1] - where[0] + 1), len(where), int(where[0]) + offset
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared once each, however many documents repeat them.
 
     Returns doc_id, item_id, start (word of the text), length (words), equal (equal words): the
-    longest overlap of each document and item.  Null or empty texts, and those of under
+    longest overlap of each document and item, from its first equal word to its last.  Null or empty texts, and those of under
     ``LEAST`` words, have none; repeated rows have theirs each; empty tables give no rows.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
