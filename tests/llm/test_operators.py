@@ -248,6 +248,16 @@ def test_marginals_equal_enumeration():
     assert np.allclose(chance[:, 0], want / total)
 
 
+def test_language_model_learns_from_every_token(spark):
+    rows = [(i, "first second third " * 200 if i else prose(12, 3000)) for i in range(50)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    words = language_model.count_words(texts, 3)
+    lexicon = language_model.Lexicon.of(words, len(rows))
+    counted = np.concatenate([np.frombuffer(r.counted, np.int64) for r in language_model.count_contexts(texts, lexicon, 3).collect()])
+    assert (counted >> language_model.CODE).sum() == lexicon.tokens == 3000 + 49 * 600 + 50
+    assert len(np.unique(counted & (1 << language_model.CODE) - 1)) == len(counted)
+
+
 def test_language_model_sums_to_one_and_learns(spark, data_root, odd, empty):
     model = language_model.LogBilinear(np.arange(language_model.SYMBOLS, dtype=float))
     (near, far), total = model.tables()

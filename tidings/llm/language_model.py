@@ -24,9 +24,11 @@ from tidings.session import materialize
 CLASSES, SYMBOLS = 256, 512
 #: Words whose counts every task holds; the others' are looked up where they were counted.
 HELD = 1 << 16
-#: Documents that the model is fitted on at most, and pieces and tokens taken from each.
-SAMPLE, PIECES, PIECE = 4000, 4, 64
-WIDTH, NOISE, BATCH = 24, 64, 2048
+WIDTH, NOISE, BATCH = 24, 64, 512
+#: Bits of a symbol with its context; the count stands above them.
+CODE = 27
+#: A context that is this many times as frequent as the mean is learned in several parts.
+HEAVY = 4
 #: Text bytes that are counted and scored together.
 PAGE = 8 * BLOCK
 
@@ -146,36 +148,47 @@ class LogBilinear:
         self.weights = {"context": draw(0, 0.1, (SYMBOLS, WIDTH)), "target": draw(0, 0.1, (SYMBOLS, WIDTH)),
                         "near": np.eye(WIDTH), "far": 0.5 * np.eye(WIDTH), "bias": np.log(self.chance)}
 
-    def fit(self, symbol: np.ndarray, one: np.ndarray, two: np.ndarray, passes: int = 4, rate: float = 0.1) -> None:
-        """Noise-contrastive estimation: tell each true next symbol from ``NOISE`` drawn by frequency."""
-        rng, w = np.random.default_rng(1), self.weights
+    def fit(self, counted: list[np.ndarray], passes: int = 4, rate: float = 0.1) -> None:
+        """Noise-contrastive estimation: tell true next symbols from ``NOISE`` times as many drawn by frequency.
+
+        ``counted`` has all symbols in context, see ``count_contexts``.  A step takes ``BATCH``
+        contexts with the counts of all that follows them, and the noise as expected, not drawn,
+        so a pass costs no more than there are contexts, however large the counts.
+        """
+        if not sum(map(len, counted)):
+            return
+        found = [np.unique((c & (1 << CODE) - 1) // SYMBOLS, return_counts=True) for c in counted]
+        context, size = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        symbol = np.concatenate([(c % SYMBOLS).astype(np.int16) for c in counted])
+        count = np.concatenate([(c >> CODE).astype(np.float32) for c in counted])
+        first = np.cumsum(size) - size
+        total = np.add.reduceat(count, first, dtype=np.float64)
+        parts = 1 + (total / (HEAVY * total.mean())).astype(np.int64)
+        rng, w = np.random.default_rng(1), {k: v.astype(np.float32) for k, v in self.weights.items()}
         seen = {k: np.full_like(v, 1e-3) for k, v in w.items()}
-        prior = np.log(NOISE * self.chance)
-        cumulative = np.cumsum(self.chance)
+        noise, prior = (NOISE * self.chance).astype(np.float32), np.log(NOISE * self.chance).astype(np.float32)
         for _ in range(passes):
-            order = rng.permutation(len(symbol))
+            order = rng.permutation(np.repeat(np.arange(len(context)), parts))
             for at in range(0, len(order), BATCH):
                 pick = order[at:at + BATCH]
-                s, a, b = symbol[pick], one[pick], two[pick]
-                noise = np.minimum(np.searchsorted(cumulative, rng.random(NOISE)), SYMBOLS - 1)
+                a, b = np.divmod(context[pick], SYMBOLS)
+                n = size[pick]
+                own = np.arange(n.sum()) + np.repeat(first[pick] - np.cumsum(n) + n, n)
+                true = np.zeros((len(pick), SYMBOLS), np.float32)
+                true[np.repeat(np.arange(len(pick)), n), symbol[own]] = count[own] / np.repeat(parts[pick], n)
+                true /= true.sum()
                 ra, rb = w["context"][a], w["context"][b]
                 q = ra @ w["near"] + rb @ w["far"]
-                true = (q * w["target"][s]).sum(1) + w["bias"][s] - prior[s]
-                false = q @ w["target"][noise].T + w["bias"][noise] - prior[noise]
-                dt = -0.5 * (1 - np.tanh(true / 2)) / len(pick)
-                df = 0.5 * (1 + np.tanh(false / 2)) / len(pick)
-                dq = dt[:, None] * w["target"][s] + df @ w["target"][noise]
-                grad = {k: np.zeros_like(v) for k, v in w.items()}
-                np.add.at(grad["target"], s, dt[:, None] * q)
-                np.add.at(grad["target"], noise, df.T @ q)
-                np.add.at(grad["bias"], s, dt)
-                np.add.at(grad["bias"], noise, df.sum(0))
+                taken = 0.5 * (1 + np.tanh((q @ w["target"].T + w["bias"] - prior) / 2))
+                d = (true + true.sum(1)[:, None] * noise) * taken - true
+                dq = d @ w["target"]
+                grad = {"target": d.T @ q, "bias": d.sum(0), "near": ra.T @ dq, "far": rb.T @ dq, "context": np.zeros_like(w["context"])}
                 np.add.at(grad["context"], a, dq @ w["near"].T)
                 np.add.at(grad["context"], b, dq @ w["far"].T)
-                grad["near"], grad["far"] = ra.T @ dq, rb.T @ dq
                 for k, g in grad.items():
                     seen[k] += g * g
                     w[k] -= rate * g / np.sqrt(seen[k])
+        self.weights = w
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Scores of each symbol after a near and a far one, normalised by matrix product.
@@ -190,27 +203,41 @@ class LogBilinear:
         return np.stack([near, far]).astype(np.float32), total.astype(np.float32)
 
 
-def _training_pieces(lexicon: Lexicon):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+def count_contexts(texts: DataFrame, lexicon: Lexicon, buckets: int) -> DataFrame:
+    """Count every symbol of all texts with the two before it, as arrays in a row for each bucket.
+
+    An entry has the count above ``CODE`` bits for the last symbol, the one before it and the
+    next.  There are at most ``SYMBOLS`` ** 3 entries, however long the texts; those of a
+    context are in one row, in order.
+    """
+
+    def page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=PAGE):
             symbol, _, _, first = lexicon.sequence(split_words(batch.column("text")))
-            one, two = _before(symbol, first)
-            length = np.diff(first)
-            start = first[:-1, None] + np.maximum(length - PIECE, 0)[:, None] * np.arange(PIECES) // (PIECES - 1)
-            at = np.unique((start[:, :, None] + np.arange(PIECE)).clip(max=(first[1:] - 1)[:, None, None]))
-            yield pa.RecordBatch.from_arrays([pa.array([np.stack([symbol[at], one[at], two[at]], 1).astype(np.int16).tobytes()])], ["tokens"])
+            code, count = np.unique(np.ravel_multi_index((*_before(symbol, first), symbol), (SYMBOLS,) * 3).astype(np.int32),
+                                    return_counts=True)
+            rows = list(_cut((code // SYMBOLS).astype(np.uint64) << np.uint64(8), buckets, count << CODE | code))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.binary())],
+                                             ["bucket", "counted"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        counted = _join(table["counted"], np.int64)
+        code, place = np.unique(counted & (1 << CODE) - 1, return_inverse=True)
+        count = np.bincount(place, counted >> CODE).astype(np.int64)
+        return pa.table({"counted": pa.array([(count << CODE | code).tobytes()], pa.binary())})
 
-    return run
+    pages = texts.select("text").mapInArrow(page, "bucket int, counted binary")
+    return pages.groupBy("bucket").applyInArrow(merge, "counted binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log-probability of each whole text under a model learned from ``training`` (doc_id, text).
 
     Tokens are words (split at white space, A-Z lower-cased) and one end a text.  All training
-    texts are counted; the neural part is fitted on ``SAMPLE`` of them, chosen by hashed id.
-    Null counts as an empty text, which has only its end.  Repeated rows are counted and scored
-    each; without training texts every word is a surprise of its class; an empty table gives
-    no rows.
+    texts are counted, words as well as symbols in context, and the neural part is fitted on
+    those counts.  Null counts as an empty text, which has only its end.  Repeated rows are
+    counted and scored each; without training texts every word is a surprise of its class; an
+    empty table gives no rows.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens, base_score
     (log10 under smoothed word counts alone) and score (log10 under the model).
@@ -220,14 +247,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     docs, training = clean(docs), clean(training)
     counts = count_words(training, buckets)
     lexicon = Lexicon.of(counts, training.count())
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).mapInArrow(_training_pieces(lexicon), "tokens binary")
-    tokens = np.frombuffer(b"".join(sample.toPandas()["tokens"]), np.int16).reshape(-1, 3).astype(np.int64)
+    contexts = [np.frombuffer(r["counted"], np.int64) for r in count_contexts(training, lexicon, buckets).toLocalIterator()]
     frequency = np.zeros(SYMBOLS)
     frequency[0], frequency[SYMBOLS - CLASSES:] = lexicon.ends, lexicon.class_tokens
     own = lexicon.held_symbol < SYMBOLS - CLASSES
     frequency[lexicon.held_symbol[own]] = lexicon.held_count[own]
     model = LogBilinear(frequency)
-    model.fit(*tokens.T)
+    model.fit(contexts)
     (near, far), total = model.tables()
     in_class = np.zeros(SYMBOLS)
     in_class[SYMBOLS - CLASSES:] = np.log10(lexicon.class_tokens + 0.5 * (lexicon.class_words + 1))
