@@ -134,6 +134,14 @@ def test_licenses_by_canonical_text(spark, odd, empty):
     assert find_licenses(odd).count() == find_licenses(empty).count() == 0
 
 
+def test_whole_texts_of_long_licenses(spark):
+    whole = {name: text for name, text in KNOWN if len(text) > 1200}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= set(whole)
+    docs = spark.createDataFrame([(i, text.upper()) for i, text in enumerate(whole.values())], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).where("line = 0").collect()}
+    assert {(i, name) for i, name in enumerate(whole)} <= found
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(200).where("id % 50 != 49").select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = connected(edges).collect()
