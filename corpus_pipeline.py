@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.llm import languages, pieces, toxicity
 from tidings.llm.decontamination import decontaminate
@@ -20,15 +21,20 @@ from tidings.session import new_work_dir
 LEAST_LANGUAGE = 1 / 3
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with their digest as doc_id, so that each is judged by what it says."""
+    return docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among the rejected."""
-    gone = rejected.select(rejected["doc_id"].alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """The rows of ``docs`` whose text's digest is not among the rejected, see ``_texts``."""
+    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["gone"], "left_anti")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters and those that are in no known language."""
-    found = languages.label_words(docs, languages.train(docs))
+    found = languages.label_words(_texts(docs), languages.train(docs))
     return _without(docs, found.where((found["lang_pred"] == "und") | (found["score"] < LEAST_LANGUAGE)))
 
 
@@ -36,7 +42,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that a model of the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where("predicted = 1"))
+    return _without(docs, toxicity.score_toxicity(_texts(docs), model).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
