@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidings.llm import language_model, languages, toxicity
 from tidings.llm import near_duplicates as near_duplicate
 from tidings.llm.decontamination import find_leaks
+from tidings.llm.fill_in_middle import fill_in_middle, restore
 from tidings.llm.licenses import find_licenses
 from tidings.llm.pieces import piece_digests
+from tidings.llm.resampling import resample
+from tidings.llm.secrets import find_secrets, span_text
 from tidings.llm.shards import shard_by_bytes
 from tidings.llm.syncmers import fingerprint_edits
 from tidings.llm.token_counts import count_tokens
@@ -91,3 +94,24 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents")
     model = languages.train(docs.where(_remainder() != 0))
     return languages.label_words(docs, model).select("doc_id", (_remainder() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged to train filling in a middle, as digests of the example and of the text restored from it."""
+    made = fill_in_middle(_table(spark, tables, "documents"), seed=7)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document: counts of the known shapes, and where each secret stands."""
+    found = find_secrets(_table(spark, tables, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
+
+
+def benchmark_like(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those whose words resemble the benchmark's."""
+    return resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
