@@ -1,8 +1,8 @@
 """Draws documents that resemble a target set, by importance weights of hashed word runs.
 
 Words are found a batch at a time: the texts are joined with a separator, one regular
-expression runs over the whole, and a search among the texts' offsets tells which document each
-word is in, so that no run of words crosses from one document into the next.
+expression runs over the whole, and a search among the separators' places tells which document
+each word is in, so that no run of words crosses from one document into the next.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from tidings.llm.words import slices
 from tidings.operators.ranking import with_position
+from tidings.session import materialize
 
-#: Digits, small letters and everything beyond ASCII; texts are lower-cased (A-Z only) before.
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Stands between two texts; a word is a run of digits, small letters and characters beyond ASCII.
+BETWEEN = b"\x00"
+WORD = re.compile(rb"\x00|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Lower-cases A-Z and blanks the separator where a text itself holds it.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\x00", b"abcdefghijklmnopqrstuvwxyz ")
 
 
 @dataclass(frozen=True)
@@ -34,14 +37,13 @@ class Features:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document and bucket of every feature of a batch, and the words of each document."""
-        parts = [text.encode() for text in texts.to_pylist()]
-        offset = np.cumsum([0, *(len(part) + 1 for part in parts)])
-        code: dict[bytes, int] = {}  # each different word of the batch, numbered
-        found = [(word.start(), code.setdefault(word.group(), len(code))) for word in WORD.finditer(b"\n".join(parts).translate(LOWER))]
-        start, word = np.array(found, np.int64).reshape(-1, 2).T
-        doc = np.searchsorted(offset, start, "right") - 1
-        words = list(code)
-        hashed = np.array([crc32(w) for w in words], np.int64)
+        found = WORD.findall(BETWEEN.join([text.encode().translate(PLAIN) for text in texts.to_pylist()]))
+        words = list(dict.fromkeys([BETWEEN, *found]))  # each different word of the batch, numbered
+        code = dict(zip(words, range(len(words))))
+        word = np.fromiter(map(code.__getitem__, found), np.int64, len(found))
+        real = np.flatnonzero(word)
+        doc = np.searchsorted(np.flatnonzero(word == 0), real)
+        word, hashed = word[real], np.array([crc32(w) for w in words], np.int64)
         docs, buckets = [doc], [hashed[word] % self.buckets]
         run, last = word, hashed
         for size in range(2, self.longest + 1):
@@ -51,7 +53,7 @@ class Features:
             whole = doc[:len(run)] == doc[size - 1:]
             docs.append(doc[:len(run)][whole])
             buckets.append(last[run[whole]] % self.buckets)
-        return np.concatenate(docs), np.concatenate(buckets), np.bincount(doc, minlength=len(parts))
+        return np.concatenate(docs), np.concatenate(buckets), np.bincount(doc, minlength=len(texts))
 
     def counts(self, table: DataFrame) -> np.ndarray:
         """Features in each bucket over all texts; a task sends one row for each bucket it met."""
@@ -110,7 +112,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words:
     noise = F.floor(-1000 * F.log(-F.log(chance))).cast("long")
     takes_part = F.col("n_words") >= least_words
     scored = weigh(docs, gains, features).withColumn("score", F.col("weight") + noise).withColumn("takes_part", takes_part)
-    placed = with_position(scored, [F.col("takes_part").desc(), F.col("score").desc(), F.col("doc_id")], "place")
+    # The sort reads its input twice, first for the bounds of its ranges: don't weigh the texts again.
+    placed = with_position(materialize(scored), [F.col("takes_part").desc(), F.col("score").desc(), F.col("doc_id")], "place")
     drawn = placed.where("takes_part").count() * percent // 100
     return placed.select("doc_id", "n_features", "weight", "score",
                          F.when(F.col("takes_part") & (F.col("place") <= drawn), F.col("place").cast("long")).alias("rank"))
