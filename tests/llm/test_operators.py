@@ -231,7 +231,7 @@ def test_models_on_held_out_documents(spark, data_root, odd, empty):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).select("doc_id", "toxic")
     fit, held = F.col("doc_id") % 5 != 0, F.col("doc_id") % 5 == 0
-    model = toxicity.train(docs.where(fit).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs.where(fit), labels)
     right = toxicity.score_toxicity(docs.where(held), model).join(labels, "doc_id")
     assert right.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.95
     assert toxicity.score_toxicity(odd, model).where("score between 0 and 1").count() == len(TEXTS) + 2

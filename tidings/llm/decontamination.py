@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.rows import without
 from tidings.llm.words import mix, slices, split_words
 
 #: Word positions that a seed compares (1) and ignores (0).  Wherever up to a fifth of the words
@@ -135,6 +136,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of ``benchmark``, see ``find_leaks``."""
     text = F.md5(F.coalesce("text", F.lit("")))
-    texts = docs.select(text.alias("doc_id"), "text")
-    leaks = find_leaks(texts, benchmark).select(F.col("doc_id").alias("leaking_text")).distinct()
-    return docs.join(leaks, text == F.col("leaking_text"), "left_anti")
+    leaks = find_leaks(docs.select(text.alias("doc_id"), "text"), benchmark)
+    return without(docs, text, leaks.select("doc_id"))

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.rows import labelled_sample, result_schema
 from tidings.llm.words import Words, distinct, slices, split_words, word_features
 
 #: Words of a chain, and those of a training piece; documents that the model is fitted on at most.
-CHAIN, PIECE, SAMPLE = 64, 16, 4000
+CHAIN, PIECE, SAMPLE = 64, 16, 1500
 #: Hashed weights of a language, and lengths in bytes of affixes and n-grams.
 WEIGHTS, RUNS = 1 << 16, (2, 3, 4)
 
@@ -61,29 +62,28 @@ def marginals(score: np.ndarray, transition: np.ndarray, real: np.ndarray) -> tu
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Four pieces of each document, spread over its length, as the features of their words."""
+    """Each document cut into pieces, as the features of their words."""
     for batch in slices(batches):
         words = split_words(batch.column("text"))
-        counts = words.counts()
-        doc = np.repeat(np.flatnonzero(counts), 4)
-        nth = np.tile(np.arange(4), len(doc) // 4)
-        start = words.first[doc] + np.maximum(counts[doc] - PIECE, 0) * nth // 3
+        number = -(-words.counts() // PIECE)
+        doc = np.repeat(np.arange(len(number)), number)
+        start = words.first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(number) - number, number)) * PIECE
+        feature, first = word_features(words, np.arange(len(words.key)), RUNS)
+        feature = (feature % np.uint64(WEIGHTS)).astype(np.int32)
         rows = []
-        for d, a in zip(doc.tolist(), start.tolist()):
-            feature, first = word_features(words, np.arange(a, min(a + PIECE, words.first[d + 1])), RUNS)
-            rows.append(((feature % np.uint64(WEIGHTS)).astype(np.int32).tobytes(), first.astype(np.int32).tobytes()))
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(doc)), pa.array([r[0] for r in rows], pa.binary()),
+        for a, b in zip(start.tolist(), np.minimum(start + PIECE, words.first[doc + 1]).tolist()):
+            rows.append((feature[first[a]:first[b]].tobytes(), (first[a:b + 1] - first[a]).astype(np.int32).tobytes()))
+        yield pa.RecordBatch.from_arrays([batch.column("label").take(pa.array(doc)), pa.array([r[0] for r in rows], pa.binary()),
                                           pa.array([r[1] for r in rows], pa.binary())], ["lang", "feature", "first"])
 
 
 def train(labelled: DataFrame) -> Field:
-    """Fit on ``labelled`` (doc_id, text, lang), of which ``SAMPLE`` documents by hashed id are taken.
+    """Fit on all words of at most ``SAMPLE`` of the ``labelled`` documents (doc_id, text, lang).
 
     Pieces of different documents are joined to chains, half of them with the next piece in
     another language, so that the transitions are learned too.
     """
-    sample = labelled.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id") \
-                     .limit(SAMPLE).select("text", "lang")
+    sample = labelled_sample(labelled, labelled.select("doc_id", "lang"), SAMPLE)
     rows = sample.mapInArrow(_pieces, "lang string, feature binary, first binary").toPandas()
     languages = sorted(set(rows["lang"]))
     k = len(languages)
@@ -133,8 +133,9 @@ def label_words(docs: DataFrame, field: Field) -> DataFrame:
     """Label every word of each whole text with its language, and the text with the most likely one.
 
     The words' chances come from forward-backward over chains of ``CHAIN`` words; a text's
-    language is the one with the greatest mean chance, which is its score.  Returns doc_id,
-    lang_pred, score and runs: neighbouring words of one language as (lang, start, words).
+    language is the one with the greatest mean chance, which is its score.  Returns doc_id (of any
+    type, even a struct of the whole row), lang_pred, score and runs: neighbouring words of one
+    language as (lang, start, words).
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if
     nothing could be learned.  Repeated rows are labelled each; an empty table gives no rows.
@@ -176,10 +177,11 @@ def label_words(docs: DataFrame, field: Field) -> DataFrame:
                 [batch.column("doc_id"), batch.column("letters"), pa.array(languages, pa.string()).take(pa.array(best)),
                  pa.array(np.minimum(score, 1.0)), runs], ["doc_id", "letters", "lang_pred", "score", "runs"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if not languages:
         return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.array().cast("array<struct<lang:string,start:int,words:int>>").alias("runs"))
-    out = rows.mapInArrow(run, "doc_id long, letters boolean, lang_pred string, score double, runs array<struct<lang:string,start:int,words:int>>")
+    out = rows.mapInArrow(run, result_schema(rows, "doc_id", "letters boolean, lang_pred string, score double, "
+                                                             "runs array<struct<lang:string,start:int,words:int>>"))
     return out.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
                       F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"), "runs")

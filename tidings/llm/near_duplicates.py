@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.components import connected
+from tidings.llm.rows import without
 from tidings.llm.words import mix, shingles, slices, split_words
 from tidings.session import materialize, new_work_dir
 
@@ -236,5 +237,4 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id count as one document and stay or go together.
     """
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    return without(docs, docs["doc_id"], near_duplicates(docs).where("not kept").select("doc_id"))

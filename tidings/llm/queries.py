@@ -77,7 +77,7 @@ def _remainder(doc_id: str = "doc_id") -> Column:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out fifth's labels."""
     docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_remainder() != 0))
+    model = toxicity.train(docs, labels.where(_remainder() != 0))
     return toxicity.score_toxicity(docs, model).select("doc_id", (_remainder() == 0).alias("held_out"), "score", "predicted")
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.rows import labelled_sample, result_schema
 from tidings.llm.words import Words, distinct, slices, split_words, word_features
 
 #: Words of a window, and how far the next one begins after it.
@@ -128,12 +129,12 @@ class Network:
             carry[side] = d_after - live * z + d_hidden @ w[side + "h"].T
         return grad
 
-    def fit(self, x: np.ndarray, real: np.ndarray, label: np.ndarray, epochs: int = 12, rate: float = 0.01) -> None:
-        """Adam over shuffled batches of windows."""
+    def fit(self, x: np.ndarray, real: np.ndarray, label: np.ndarray, steps: int = 1500, rate: float = 0.01) -> None:
+        """Adam over shuffled batches of windows, each seen once at least."""
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second, step, rng = {k: np.zeros_like(v) for k, v in self.weights.items()}, 0, np.random.default_rng(1)
-        epochs = max(epochs, int(600 * 128 / max(len(label), 1)))  # small samples need as many steps
-        for _ in range(min(epochs, 200)):
+        epochs = min(max(-(-steps * 128 // max(len(label), 1)), 1), 200)  # small samples need as many steps
+        for _ in range(epochs):
             order = rng.permutation(len(label))
             for at in range(0, len(order), 128):
                 pick, step = order[at:at + 128], step + 1
@@ -177,7 +178,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _training_windows(evidence: Evidence):
-    """Of each sample document the window with the strongest evidence, and of clean ones another."""
+    """All windows of clean sample documents, and of each toxic one that with the strongest evidence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -188,8 +189,7 @@ def _training_windows(evidence: Evidence):
             x = inputs[at] * real[:, :, None] if len(inputs) else np.zeros((*at.shape, INPUTS), np.float32)
             strength = x.sum((0, 2))
             best = np.lexsort((-strength, doc))[np.searchsorted(doc, np.arange(len(toxic)))]
-            other = np.searchsorted(doc, np.flatnonzero(toxic == 0))
-            pick = np.concatenate([best, other])
+            pick = np.concatenate([best[toxic == 1], np.flatnonzero(toxic[doc] == 0)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[:, i].tobytes() for i in pick], pa.binary()), pa.array(real[:, pick].sum(0).astype(np.int32)),
                  pa.array(toxic[doc[pick]].astype(np.int32))], ["inputs", "length", "toxic"])
@@ -197,15 +197,13 @@ def _training_windows(evidence: Evidence):
     return run
 
 
-def train(labelled: DataFrame) -> tuple[Evidence, Network]:
-    """Fit on ``labelled`` (doc_id, text, toxic), of which ``SAMPLE`` documents by hashed id are taken.
+def train(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, Network]:
+    """Fit on at most ``SAMPLE`` of the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    Spark counts the features and cuts the windows; only the strongest features and two windows
-    a document reach the driver, where the small network is trained.
+    Spark counts the features and cuts the windows; only the strongest features and the windows'
+    few inputs reach the driver, where the small network is trained.
     """
-    sample = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) \
-                     .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = sample.repartition(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), SAMPLE).withColumnRenamed("label", "toxic")
     totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     rate = (totals["toxic"] or 0) / max(totals["n"], 1)
     rate = min(max(rate, 1e-3), 1 - 1e-3)
@@ -231,7 +229,8 @@ def score_toxicity(docs: DataFrame, model: tuple[Evidence, Network]) -> DataFram
 
     Only the text is looked at.  A null text and one without words are scored as an empty
     window.  Repeated rows are scored each; an empty table gives no rows.
-    Returns doc_id, score, predicted (1 if the score is a half or more).
+    Returns doc_id (of any type, even a struct of the whole row), score, predicted (1 if the score
+    is a half or more).
     """
     evidence, network = model
 
@@ -250,5 +249,5 @@ def score_toxicity(docs: DataFrame, model: tuple[Evidence, Network]) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_sigmoid(best.astype(np.float64)))],
                                              ["doc_id", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(run, result_schema(rows, "doc_id", "score double")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
