@@ -21,28 +21,21 @@ from tidings.session import new_work_dir
 LEAST_LANGUAGE = 1 / 3
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """The texts of ``docs`` with their digest as doc_id, so that each is judged by what it says."""
-    return docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc_id"), "text")
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text's digest is not among the rejected, see ``_texts``."""
-    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["gone"], "left_anti")
+def _whole(docs: DataFrame) -> DataFrame:
+    """Texts with their whole row in place of an id, so that a scored row needs no join to go on."""
+    return docs.select(F.struct("*").alias("doc_id"), "text")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters and those that are in no known language."""
-    found = languages.label_words(_texts(docs), languages.train(docs))
-    return _without(docs, found.where((found["lang_pred"] == "und") | (found["score"] < LEAST_LANGUAGE)))
+    found = languages.label_words(_whole(docs), languages.train(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE)).select("doc_id.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that a model of the labelled ones finds toxic."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return _without(docs, toxicity.score_toxicity(_texts(docs), model).where("predicted = 1"))
+    model = toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return toxicity.score_toxicity(_whole(docs), model).where("predicted = 0").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
