@@ -74,12 +74,12 @@ def keyword_search(store, keywords, lookback, now, tz: str = "UTC") -> DataFrame
     """Every recent match row, newest first, with a 1-based ``pos``.
 
     ``keywords`` given as text are split on commas and trimmed; a list is taken as it is.
-    Without any keyword the search is an error.  A message in
-    two chats appears twice.  Order: ``date_ns`` descending, then
+    An empty list, or text that holds no keyword, is an error; an empty keyword
+    in a list matches every text.  A message in two chats appears twice.  Order: ``date_ns`` descending, then
     ``message_id`` descending, then sender ascending with nulls last.
     """
-    words = parse_keywords(keywords) if isinstance(keywords, str) else list(keywords)
-    if not any(words):
+    words = parse_keywords(keywords)
+    if isinstance(keywords, str) and not any(words):
         raise ValueError("a search needs at least one keyword")
     rows = with_message_date(match_rows(store, words, now, lookback), tz)
     rows = rows.select("message_id", "sender", "date_ns", "message_date", "text")

@@ -23,7 +23,7 @@ from tidings.functions.render import json_payload
 from tidings.functions.text import DEFAULT_KEYWORDS, normalize_sender
 from tidings.functions.time import local_text, unix_seconds
 from tidings.ml.outage import outage_text_classifier as classify_outages
-from tidings.operators import fleet, history, insights, quality, runs, sections
+from tidings.operators import fleet, history, insights, notices, outages, quality, runs, sections, upgrades
 from tidings.operators.arrivals import late_arrivals as lateness
 from tidings.operators.filters import (
     distinct_messages,
@@ -32,15 +32,17 @@ from tidings.operators.filters import (
     non_empty_text,
     within_lookback,
 )
+from tidings.operators.identities import sender_identities as identify_senders
 from tidings.operators.joins import join_chat_links, join_chats, join_handles, resolve_sender
 from tidings.plans import alerts as alert_plans
+from tidings.plans import catch_up
 from tidings.plans import digest as digest_plans
 from tidings.session import new_work_dir
 from tidings.sinks.delivery import SpoolReceiver, deliver_outbox as deliver
 from tidings.sinks.ledger import Ledger, batch_for, write_compacted
 from tidings.sinks.outbox import Outbox, alert_keys, digest_keys
 from tidings.sinks.report import write_report
-from tidings.sinks.units import latest_attempt, read_units, write_unit
+from tidings.sinks.partitions import read_partitions, replace_partition
 from tidings.sinks import store as message_store
 from tidings.sources.store import (
     read_ledger,
@@ -269,11 +271,6 @@ class AlertJob:
     ledger: Ledger
 
 
-def latest_path_of(spark: SparkSession, root: str, batch: int) -> str:
-    """Path of the newest written attempt of batch ``batch`` below ``root``."""
-    return latest_attempt(spark, root, "batch_id", batch)
-
-
 def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig = DEFAULTS) -> AlertJob:
     """The scheduled alert pass with its side effects.
 
@@ -286,16 +283,12 @@ def run_alert_job(spark: SparkSession, tables: str, work: str, cfg: RunConfig =
     batch = cfg.batch_id()
     # The ranked matches (one row per sender) are written once; the summary and
     # the alerts both read them, so the store is scanned and joined only once.
-    ranked_path = write_unit(alert_plans.ranked_matches(store, cfg.rule()), f"{work}/ranked",
-                             "batch_id", batch)
-    ranked = spark.read.parquet(ranked_path)
+    ranked = replace_partition(alert_plans.ranked_matches(store, cfg.rule()), f"{work}/ranked", "batch_id", batch)
     run = alert_plans.alerts_from_ranked(ranked, ledger.ids(except_batch=batch), cfg.rule(),
                                          ranked_count=ranked.count())
-    write_unit(run.summary, f"{work}/summary", "batch_id", batch)
-    summary = spark.read.parquet(latest_path_of(spark, f"{work}/summary", batch)).first().summary
+    summary = replace_partition(run.summary, f"{work}/summary", "batch_id", batch).first().summary
     log.info(summary)
-    path = write_unit(run.alerts, f"{work}/alerts", "batch_id", batch)
-    written = spark.read.parquet(path)
+    written = replace_partition(run.alerts, f"{work}/alerts", "batch_id", batch)
     outbox = Outbox(spark, f"{work}/outbox")
     outbox.upsert(alert_keys(written))
     ledger.append(written, batch)
@@ -343,6 +336,14 @@ def deliver_outbox(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
     return first
 
 
+def catch_up_alerts(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Run every alert poll missed since the ledger's last batch; with ``state`` the next run goes on from there."""
+    work = cfg.work(spark, "catch_up_alerts")
+    ledger = Ledger(spark, history=_ledger_path(tables), root=f"{work}/ledger")
+    return catch_up.catch_up_alerts(read_store(spark, tables), ledger, Outbox(spark, f"{work}/outbox"), f"{work}/alerts",
+                                    cfg.now, cfg.ledger_origin, cfg.keywords, cfg.lookback, cfg.tz)
+
+
 # ---------------------------------------------------------------- history and analytics
 
 def _all_match_rows(spark, tables, cfg):
@@ -395,6 +396,30 @@ def keyword_gaps(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) ->
     return insights.keyword_gaps(read_store(spark, tables).message, ids, cfg.keywords)
 
 
+def planned_outages(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Calendar of the supply outages that notices announce."""
+    return outages.planned_outages(alert_plans.matching_messages(read_store(spark, tables).message, cfg.keywords))
+
+
+def misspelt_keywords(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Messages that miss every keyword by one typing mistake."""
+    received = non_empty_text(inbound_only(read_store(spark, tables).message))
+    return notices.misspelt_keywords(received, cfg.keywords)
+
+
+def notice_templates(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Kinds of notices; each notice's own template is written too."""
+    work = new_work_dir(spark, "notice_templates")
+    matches = alert_plans.matching_messages(read_store(spark, tables).message, cfg.keywords)
+    notices.with_template(matches, cfg.keywords).write.parquet(f"{work}/notices")
+    return notices.notice_templates(spark.read.parquet(f"{work}/notices"))
+
+
+def sender_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """One id for all addresses of each real sender."""
+    return identify_senders(read_store(spark, tables))
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that arrived after a newer one, with how many seconds late."""
     return lateness(read_store(spark, tables).message)
@@ -447,7 +472,7 @@ def upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
     """The digest job: one outbox row per run with a section; a rerun queues no second one."""
     work = cfg.work(spark, "upgrade_digest")
     digests = digest_plans.upgrade_digest(_steps(spark, tables), cfg.term, cfg.heading, cfg.advisory)
-    written = spark.read.parquet(write_unit(digests, f"{work}/digests", "batch_id", cfg.batch_id()))
+    written = replace_partition(digests, f"{work}/digests", "batch_id", cfg.batch_id())
     Outbox(spark, f"{work}/outbox").upsert(digest_keys(written))
     return written
 
@@ -456,7 +481,7 @@ def fleet_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) ->
     """The daily fleet digest; each day's notification is queued, replacing that of an earlier run."""
     work = cfg.work(spark, "fleet_digest")
     days = fleet.fleet_digest(_steps(spark, tables), cfg.term)
-    written = spark.read.parquet(write_unit(days, f"{work}/days", "batch_id", cfg.batch_id()))
+    written = replace_partition(days, f"{work}/days", "batch_id", cfg.batch_id())
     key = F.concat(F.lit("fleet-"), F.col("day").cast("string")).alias("key")
     Outbox(spark, f"{work}/outbox").upsert(
         written.select(key, json_payload(fleet.fleet_text(cfg.term)).alias("payload")))
@@ -467,6 +492,16 @@ def pending_upgrades(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.pending_upgrades(_steps(spark, tables))
 
 
+def upgrade_suspects(spark: SparkSession, tables: str) -> DataFrame:
+    """Packages whose upgrades are followed by failed steps more often than others."""
+    return upgrades.upgrade_suspects(_steps(spark, tables), sections.package_changes(_steps(spark, tables)))
+
+
+def version_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Machines whose packages are behind the fleet's newest version."""
+    return upgrades.version_drift(sections.package_changes(_steps(spark, tables)))
+
+
 def confirm_upgrades(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.confirm_upgrades(_steps(spark, tables))
 
@@ -558,9 +593,8 @@ def stream_upgrade_digest(spark: SparkSession, tables: str, cfg: RunConfig = DEF
     schema = T.StructType([
         T.StructField("run_id", T.LongType()), T.StructField("host", T.StringType()),
         T.StructField("section", T.StringType()), T.StructField("flagged", T.BooleanType()),
-        T.StructField("text", T.StringType()), T.StructField("payload", T.StringType()),
-        T.StructField("epoch", T.LongType())])
-    return read_units(spark, f"{work}/digests", "epoch", schema).drop("epoch")
+        T.StructField("text", T.StringType()), T.StructField("payload", T.StringType())])
+    return read_partitions(spark, f"{work}/digests", schema, "epoch").drop("epoch")
 
 
 def stream_alerts(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:

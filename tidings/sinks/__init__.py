@@ -1 +1 @@
-"""Writers: replaceable units, ledger, outbox, delivery, report and the message store."""
+"""Writers: partitioned tables, ledger, outbox, delivery, report and the message store."""

@@ -2,9 +2,9 @@
 
 Delivery runs inside ``mapInPandas`` on the executors, so requests go out in
 parallel, one task per outbox partition; ``max_parallel`` bounds the number of
-partitions and therefore the request rate.  Receipts are written once (a
-replaceable unit per delivery round) and read back, so later actions never
-re-send.  Rows without a successful receipt are retried by the next round.
+partitions and therefore the request rate.  Rows go out in rounds of bounded size; each
+round's receipts are written as a partition and read back, so later actions never
+re-send.  Rows without a successful receipt are retried by the next delivery.
 Task retries make delivery at-least-once; the outbox key travels with every
 payload so a receiver can drop duplicates.
 """
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.sinks.units import read_units, unit_values, write_unit
+from tidings.session import new_work_dir
+from tidings.sinks.partitions import next_value, read_partitions, replace_partition
 
 
 class Receiver:
@@ -109,16 +110,25 @@ def _ship_by_value(receiver: Receiver) -> None:
 
 
 def deliver_outbox(outbox_rows: DataFrame, receipts_root: str, receiver: Receiver,
-                   max_parallel: int = 8) -> DataFrame:
-    """Send every outbox row without a successful receipt; returns this round's receipts."""
+                   max_parallel: int = 8, round_size: int = 10_000) -> DataFrame:
+    """Send every outbox row without a successful receipt; returns the receipts of this call.
+
+    The rows are dealt to rounds of about ``round_size``.  A round's receipts are written before
+    the next begins, so a failed job has to repeat its last round at most.  ``max_parallel`` is
+    how many requests the receiver takes at a time, whatever the number of rows.
+    """
     spark: SparkSession = outbox_rows.sparkSession
     _ship_by_value(receiver)
-    done = read_units(spark, receipts_root, "round", schemas.RECEIPT) \
-        .filter(F.col("delivered")).select("key").distinct()
-    pending = outbox_rows.join(done, "key", "left_anti").repartition(max_parallel, "key")
-    receipts = pending.mapInPandas(_deliver_fn(receiver), schemas.RECEIPT)
-    rounds = [int(v) for v in unit_values(spark, receipts_root, "round")]
-    this_round = (max(rounds) + 1) if rounds else 1
-    write_unit(receipts, receipts_root, "round", this_round)
-    return read_units(spark, receipts_root, "round", schemas.RECEIPT) \
-        .filter(F.col("round") == this_round).drop("round")
+    receipts = lambda: read_partitions(spark, receipts_root, schemas.RECEIPT, "round")
+    done = receipts().where("delivered").select("key").distinct()
+    work = new_work_dir(spark, "pending_deliveries")
+    outbox_rows.join(done, "key", "left_anti").write.parquet(f"{work}/rows")
+    pending = spark.read.parquet(f"{work}/rows")
+    rounds = -(-pending.count() // round_size)
+    pending.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(max(rounds, 1)))).write.partitionBy("part").parquet(f"{work}/parts")
+    first = next_value(spark, receipts_root, "round")
+    for part in range(rounds):
+        rows = read_partitions(spark, f"{work}/parts", pending.schema, "part").where(F.col("part") == part).drop("part")
+        sent = rows.repartition(max_parallel, "key").mapInPandas(_deliver_fn(receiver), schemas.RECEIPT)
+        replace_partition(sent, receipts_root, "round", first + part)
+    return receipts().where(F.col("round") >= first).drop("round")

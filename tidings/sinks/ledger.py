@@ -2,8 +2,8 @@
 
 The ledger is append-only and never pruned.  History tables (for example the
 ledger a previous system left behind) are read as they are; this library adds
-one replaceable unit per alert batch below a ledger root, so appending the
-same batch again replaces that batch instead of adding duplicates.
+one partition per alert batch to a table of its own, so appending the same batch
+again replaces that batch instead of adding duplicates.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.functions.time import to_instant
-from tidings.sinks.units import read_units, write_unit
+from tidings.sinks.partitions import read_partitions, replace_partition
 from tidings.sources.store import read_ledger
 
 BATCH_PERIOD_S = 1800
@@ -37,10 +37,10 @@ class Ledger:
         """Ledger rows: all of history, and the appended batches except ``except_batch``."""
         hist = read_ledger(self.spark, self.history)
         if self.root is not None:
-            appended = read_units(self.spark, self.root, "batch_id", schemas.LEDGER)
+            appended = read_partitions(self.spark, self.root, schemas.LEDGER, "run")
             if except_batch is not None:
-                appended = appended.filter(F.col("batch_id") != except_batch)
-            hist = hist.unionByName(appended)
+                appended = appended.filter(F.col("run") != except_batch)
+            hist = hist.unionByName(appended.drop("run"))
         if before_batch is not None:
             hist = hist.filter(F.col("batch_id") < before_batch)
         return hist
@@ -49,12 +49,16 @@ class Ledger:
         """Distinct alerted ids."""
         return self.rows(**kw).select("message_id").distinct()
 
-    def append(self, alerts: DataFrame, batch_id: int) -> str:
-        """Record the alerted ids of ``alerts`` as batch ``batch_id`` (one row per id)."""
+    def append(self, alerts: DataFrame, batch_id: int) -> None:
+        """Record the alerted ids of ``alerts`` as what the run ``batch_id`` appended (one row per id).
+
+        A run that stands for several polls gives each alert its own ``batch_id`` column.
+        """
         if self.root is None:
             raise ValueError("this ledger has no root to append to")
-        rows = alerts.select("message_id").distinct()
-        return write_unit(rows, self.root, "batch_id", batch_id)
+        batch = F.col("batch_id") if "batch_id" in alerts.columns else F.lit(batch_id).cast("long")
+        rows = alerts.groupBy("message_id").agg(F.min(batch).alias("batch_id"))
+        replace_partition(rows, self.root, "run", batch_id)
 
 
 def compact_ledger(ledger_rows: DataFrame) -> DataFrame:

@@ -1,32 +1,38 @@
 """A deduplicated message store table keyed by message id.
 
-Each load (a batch, or one stream micro-batch) is a replaceable unit below the
-store root.  A load writes only ids that no other unit holds yet, so loading
-the same input again, or retrying a load, leaves the same store.  The
-existing ids are probed with the load's ids (a left-semi join that adaptive
-execution broadcasts when the load is small), so the store itself is scanned
-but not shuffled.
+The table is partitioned by ranges of ids and, within them, by load (a batch, or one stream
+micro-batch).  A load writes only ids that no other load holds yet, and retrying it replaces its
+own partitions, so loading the same input again leaves the same store.  Ids grow with arrival, so
+a load looks for its ids in the few ranges that it touches, not in the whole store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidings import schemas
-from tidings.sinks.units import read_units, write_unit
+from tidings.sinks.partitions import read_partitions
 
-_UNIT = "load"
+#: Message ids in a range.
+RANGE = 1 << 22
 
 
-def _with_unit(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(_UNIT, T.LongType())])
+def _parts(spark: SparkSession, root: str) -> DataFrame:
+    return read_partitions(spark, root, schemas.MESSAGE, "id_range", "load")
 
 
 def store_rows(spark: SparkSession, root: str) -> DataFrame:
     """The store: one row per message id."""
-    return read_units(spark, root, _UNIT, _with_unit(schemas.MESSAGE)).drop(_UNIT)
+    return _parts(spark, root).drop("id_range", "load")
+
+
+def held_ids(spark: SparkSession, root: str, incoming: DataFrame, load_id: int) -> DataFrame:
+    """Ids that other loads hold in the ranges that ``incoming`` touches."""
+    ranges = F.floor(F.col("message_id") / RANGE)
+    span = incoming.agg(F.min(ranges).alias("first"), F.max(ranges).alias("last")).first()
+    return _parts(spark, root).where(F.col("id_range").between(span["first"], span["last"]) & (F.col("load") != load_id)) \
+                              .select("message_id")
 
 
 def ingest(batch: DataFrame, root: str, load_id: int) -> None:
@@ -35,13 +41,11 @@ def ingest(batch: DataFrame, root: str, load_id: int) -> None:
     Ids already held by another load are skipped; repeats inside the batch
     collapse to one row.  Retrying the same ``load_id`` replaces that load.
     """
-    spark = batch.sparkSession
     incoming = batch.select(*schemas.MESSAGE.fieldNames()).distinct()
-    others = read_units(spark, root, _UNIT, _with_unit(schemas.MESSAGE)) \
-        .filter(F.col(_UNIT) != load_id).select("message_id")
-    held = others.join(incoming.select("message_id"), "message_id", "left_semi")
+    held = held_ids(batch.sparkSession, root, batch, load_id).join(incoming.select("message_id"), "message_id", "left_semi")
     fresh = incoming.join(held, "message_id", "left_anti")
-    write_unit(fresh, root, _UNIT, load_id)
+    fresh.withColumn("id_range", F.floor(F.col("message_id") / RANGE)).withColumn("load", F.lit(load_id).cast("long")) \
+         .write.mode("overwrite").partitionBy("id_range", "load").option("partitionOverwriteMode", "dynamic").parquet(root)
 
 
 def start_ingest_stream(messages: DataFrame, root: str, checkpoint: str,

@@ -12,7 +12,7 @@ let a late, older match alert), so each micro-batch is handled in
 3. every one of those polls is run over the candidates, in one plan, against the
    ledger history plus the stream's ledger rows of *earlier* batches.  So a
    batch that spans many periods, as after a pause, alerts like polling would;
-4. the batch's alerts and ledger rows are written as replaceable units keyed by
+4. the batch's alerts and ledger rows are written as partitions keyed by
    the batch id, and its notifications are merged into the outbox by key, so a
    replay neither alerts twice nor changes what earlier batches see.
 """
@@ -36,7 +36,7 @@ from tidings.plans.alerts import match_rows, rendered_alerts
 from tidings.session import path_exists
 from tidings.sinks.ledger import batch_for
 from tidings.sinks.outbox import Outbox, alert_keys
-from tidings.sinks.units import latest_attempt, read_units, write_unit
+from tidings.sinks.partitions import read_partitions, replace_partition
 from tidings.sources.store import read_ledger
 
 # Given the batch's matches and the last poll before it, the first and last poll of the batch.
@@ -44,7 +44,7 @@ Clock = Callable[[DataFrame, datetime | None], tuple[datetime, datetime]]
 PERIOD_S = 1800
 
 _CANDIDATES = T.StructType([*schemas.MESSAGE.fields, T.StructField("day", T.DateType())])
-_STREAM_LEDGER = T.StructType([*schemas.LEDGER.fields, T.StructField("epoch", T.LongType())])
+_POLLS = T.StructType([T.StructField("start", T.StringType()), T.StructField("now", T.StringType())])
 
 
 def wall_clock(_matches: DataFrame, previous: datetime | None) -> tuple[datetime, datetime]:
@@ -107,11 +107,8 @@ class StreamAlerts:
         return f"{self.work}/{name}"
 
     def _stored_polls(self, batch_id: int) -> tuple[datetime, datetime] | None:
-        path = latest_attempt(self.spark, self._dir("polls"), "epoch", batch_id)
-        if path is None:
-            return None
-        row = self.spark.read.parquet(path).first()
-        return to_instant(row.start), to_instant(row.now)
+        row = read_partitions(self.spark, self._dir("polls"), _POLLS, "epoch").where(F.col("epoch") == batch_id).first()
+        return (to_instant(row.start), to_instant(row.now)) if row else None
 
     def _polls(self, matches: DataFrame, batch_id: int) -> tuple[datetime, datetime]:
         stored = self._stored_polls(batch_id)
@@ -119,8 +116,8 @@ class StreamAlerts:
             return stored
         last = self._stored_polls(batch_id - 1)
         start, now = self.clock(matches, last[1] if last else None)
-        write_unit(self.spark.createDataFrame([(start.isoformat(), now.isoformat())], "start string, now string"),
-                   self._dir("polls"), "epoch", batch_id)
+        replace_partition(self.spark.createDataFrame([(start.isoformat(), now.isoformat())], _POLLS),
+                          self._dir("polls"), "epoch", batch_id)
         return start, now
 
     def _candidates(self, now: datetime) -> DataFrame:
@@ -133,7 +130,7 @@ class StreamAlerts:
             .filter(F.col("day") >= F.lit(first_day)).drop("day")
 
     def _earlier_ledger(self, batch_id: int) -> DataFrame:
-        own = read_units(self.spark, self._dir("ledger"), "epoch", _STREAM_LEDGER).filter(F.col("epoch") < batch_id)
+        own = read_partitions(self.spark, self._dir("ledger"), schemas.LEDGER, "epoch").filter(F.col("epoch") < batch_id)
         history = read_ledger(self.spark, self.history)
         return history.select("message_id").unionByName(own.select("message_id"))
 
@@ -149,16 +146,15 @@ class StreamAlerts:
         lookback_s = int(now.timestamp()) - cutoff_seconds(now, self.lookback)
         fired = first_alerts(match_rows(store, self.keywords), start, now, PERIOD_S, lookback_s,
                              carry=("service", "text"))
-        fired_path = write_unit(fired, self._dir("fired"), "epoch", batch_id)
-        fired = spark.read.parquet(fired_path)
+        fired = replace_partition(fired, self._dir("fired"), "epoch", batch_id)
         fresh = exclude_notified(fired, self._earlier_ledger(batch_id), fired.count())
         stamped = rendered_alerts(fresh, self.tz, carry=("alerted_at_s",)) \
             .withColumn("alerted_at", F.translate(local_text(F.col("alerted_at_s"), "UTC"), " ", "T")).drop("alerted_at_s")
-        written = spark.read.parquet(write_unit(stamped, self._dir("alerts"), "epoch", batch_id))
+        written = replace_partition(stamped, self._dir("alerts"), "epoch", batch_id)
         Outbox(spark, self._dir("outbox")).upsert(alert_keys(written))
         period = batch_for(now, self.origin)
-        write_unit(written.select("message_id", F.lit(period).cast("long").alias("batch_id")),
-                   self._dir("ledger"), "epoch", batch_id)
+        replace_partition(written.select("message_id", F.lit(period).cast("long").alias("batch_id")),
+                          self._dir("ledger"), "epoch", batch_id)
 
     def start(self, messages: DataFrame, available_now: bool = True,
               processing_time: str = "30 minutes"):
@@ -170,4 +166,4 @@ class StreamAlerts:
 
     def alerts(self) -> DataFrame:
         """Every alert sent so far, with the batch that sent it."""
-        return read_units(self.spark, self._dir("alerts"), "epoch", _ALERT)
+        return read_partitions(self.spark, self._dir("alerts"), _ALERT, "epoch")
