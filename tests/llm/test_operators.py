@@ -175,6 +175,16 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert deduplicate(odd).columns == odd.columns
 
 
+def test_rows_without_id_and_texts_that_share_one_are_compared(spark):
+    other = prose(31, 60)
+    rows = [(None, LONG), (None, LONG + " end"), (3, other), (3, prose(32, 60)), (2, prose(32, 60) + " more"), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).groupBy("component_id").count().collect()
+    assert {(r.component_id, r["count"]) for r in found} == {(None, 2), (3, 2), (2, 2)}
+    kept = {(r.doc_id, r.text) for r in deduplicate(docs).collect()}
+    assert len(kept) == 3 and kept >= {rows[2], rows[4]}
+
+
 def test_large_group_of_near_copies_equals_brute_force(spark):
     """Copies with few to many changed words, so that later rounds compare outsiders with the group."""
     draw = np.random.default_rng(5)

@@ -7,22 +7,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.operators.components import connected
-from tidings.llm.rows import without
+from tidings.llm.rows import counted, remove, without
 from tidings.llm.words import mix, shingles, slices, split_words
 from tidings.session import materialize, new_work_dir
 
 #: Words of a shingle; a link takes an intersection of at least this share of the union, in hundredths.
 SIZE, LINK = 5, 75
 #: Registers and those of a band.  Two sets at the limit share a band but for one pair in a million.
-REGISTERS, BAND = 250, 5
+REGISTERS, BAND = 144, 4
 #: Base of the registers' scale, and the rate of the exponential variables below it.
 BASE, RATE = 1.001, 20.0
 #: Estimates below this are not verified: more than five standard errors under the limit.
-PROMISING = 0.6
+PROMISING = 0.56
 #: Longs of a set's bitmap, in which each shingle sets one bit.
 LONGS = 16
 #: Bytes of registers or shingles that one task compares at a time.
@@ -73,19 +73,22 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(first)
         full = np.flatnonzero(sizes)
         found: list[bytes | None] = [None] * len(sizes)
-        names: list[bytes | None] = [None] * len(sizes)
+        keys = np.zeros(len(sizes), np.int64)
         if len(full):
             for i, row in zip(full, registers(values, np.append(first[full], len(values)))):
                 found[i] = row.tobytes()
-                names[i] = hashlib.blake2b(values[first[i]:first[i + 1]].tobytes(), digest_size=16).digest()
+                digest = hashlib.blake2b(values[first[i]:first[i + 1]].tobytes(), digest_size=8).digest()
+                keys[i] = int.from_bytes(digest, "little", signed=True)
         bits = pa.ListArray.from_arrays(np.arange(0, LONGS * len(sizes) + 1, LONGS, np.int32), bitmaps(values, first).ravel())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(names, pa.binary()), pa.array(found, pa.binary()), bits],
-            ["doc_id", "n_shingles", "set_key", "registers", "bits"])
+            [batch.column("doc_id"), batch.column("row"), pa.array(sizes), pa.array(keys, mask=sizes == 0),
+             pa.array(found, pa.binary()), bits], ["doc_id", "row", "n", "id", "registers", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
+        _, once = np.unique(batch.column("id").to_numpy(), return_index=True)  # repeated rows
+        batch = batch.take(pa.array(once))
         values, first = shingles(split_words(batch.column("text")), SIZE)
         rows = [values[a:b].tobytes() for a, b in zip(first, first[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], ["id", "shingles"])
@@ -140,14 +143,18 @@ def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _written(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
     """``df`` from a table in the shared folder, which is smaller than a checkpoint of its rows."""
-    path = new_work_dir(df.sparkSession, "near_duplicates")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _possible(bits: bool) -> F.Column:
+def _row_key() -> Column:
+    """Tells different texts under one doc_id, and those without one, apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _possible(bits: bool) -> Column:
     """Whether a pair's sets of ``n`` and ``n_a`` shingles can have enough in common for a link.
 
     A bit that only one set's bitmap has stands for a shingle that the other lacks.
@@ -161,51 +168,43 @@ def _possible(bits: bool) -> F.Column:
     return enough
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar sets of shingles.
-
-    Words are split at white space with A-Z lower-cased.  A document's set has its distinct runs
-    of five words, or its whole sequence if that is shorter.  Documents are linked if the
-    intersection of their sets is at least three quarters of the union.
-
-    Equal sets are reduced to one before anything is compared.  Sets that share a band of
-    registers are then compared with the first of their band in a hashed order, and linked ones
-    merged; only bands that still hold different components go on, with about eight times as
-    many firsts each round, until none is left that has not been compared.  So a large group of
-    copies costs a comparison each, and no band is cut short.  Pairs whose bitmaps show that too
-    few shingles can be common are skipped.
-
-    Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (whether that
-    is the document's own).  Null and texts without words have no shingles and form groups of
-    their own.  Repeated rows fall into one group.  A row without doc_id is never the least
-    unless its group has no other, and is then kept.  An empty table gives no rows.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row (see ``_row_key``), n_shingles, component_id and kept of every row of ``docs``."""
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "near_duplicates")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row"), "text")
     sketches = _written(texts.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_key binary, registers binary, bits array<long>"))
-    firsts = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).where("id is not null")
-    sets = sketches.withColumnRenamed("doc_id", "id").join(firsts, ["set_key", "id"]).dropDuplicates(["id"])
-    facts = _written(sets.select("id", F.col("n_shingles").alias("n"), "registers", "bits"))
-    shingles_of = lambda ids: texts.withColumnRenamed("doc_id", "id").join(ids.select("id").distinct(), "id", "left_semi") \
-                                   .mapInArrow(_sets, "id long, shingles binary")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
-        i, F.substring(F.col("registers"), i * 2 * BAND + 1, F.lit(2 * BAND))))
-    roots = facts.select("id", F.col("id").alias("root"))
-    members = facts.select("id", "n", F.col("id").alias("root"), F.explode(bands).alias("band"))
+        _sketch, "doc_id long, row long, n long, id long, registers binary, bits array<long>"), f"{work}/sketches")
+    sets = _written(sketches.where("id is not null").groupBy("id").agg(
+        *[F.first(c).alias(c) for c in ("n", "registers", "bits")], F.min("row").alias("row"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")), f"{work}/sets")
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        wanted = counted(sets.join(ids.select("id").distinct(), "id", "left_semi").select("row", "id"))
+        return texts.select("row", "text").join(wanted, "row").select("id", "text").mapInArrow(_sets, "id long, shingles binary")
+
+    bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
+        i, F.substring(F.col("registers"), i * 2 * BAND + 1, F.lit(2 * BAND))))).alias("band")
+    shared = sets.select(bands).groupBy("band").count().where("count > 1").select("band")
+    members = _written(sets.select("id", bands).join(shared, "band"), f"{work}/shared")
+    roots = members.select("id", F.col("id").alias("root")).distinct()
+    members = members.join(sets.select("id", "n"), "id").withColumn("root", F.col("id"))
     order = F.xxhash64("id") / 2.0**64 + 0.5
-    seen, upto = 0, 1
+    seen, upto, last = 0, 1, f"{work}/shared"
     while True:
         mixed = members.groupBy("band").agg(F.count("*").alias("size"), F.min(order).alias("first"),
                                             F.min("root").alias("x"), F.max("root").alias("y")) \
                        .where((F.col("x") != F.col("y")) & (F.col("size") > seen)).drop("x", "y")
         members = members.select("band", "id", "n", "root", *["bits"] * (seen > 1)).join(mixed, "band")
         if seen == 1:
-            members = members.join(facts.select("id", "bits"), "id")
-        members = _written(members)
+            members = members.join(sets.select("id", "bits"), "id")
+        members = _written(members, f"{work}/members{upto}")
+        if seen:
+            remove(spark, last)
+        last = f"{work}/members{upto}"
         if members.isEmpty():
             break
         if seen == 1:
-            full = _written(shingles_of(members))
+            full = _written(shingles_of(members), f"{work}/full")
         place = members.withColumn("place", order)
         before, now = (F.greatest("first", F.lit(count) / F.col("size")) for count in (seen, upto))
         leaders = place.where((F.col("place") <= now) & ((F.col("place") > before) | F.lit(seen == 0))) \
@@ -214,8 +213,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = place.join(leaders, (place["band"] == leaders["band"]) & (F.col("root") != F.col("root_a"))
                            & later & _possible(seen > 0)) \
                      .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
-        pairs = _written(pairs.withColumn("bytes", F.lit(4 * REGISTERS).cast("long")))
-        near = _written(_compare(pairs, facts.select("id", "n", "registers"), _promising, "a long, b long, bytes long"))
+        pairs = _written(pairs.withColumn("bytes", F.lit(4 * REGISTERS).cast("long")), f"{work}/pairs{upto}")
+        near = _written(_compare(pairs, sets.select("id", "n", "registers"), _promising, "a long, b long, bytes long"),
+                        f"{work}/near{upto}")
+        remove(spark, f"{work}/pairs{upto}")
         if seen == 0:
             full = shingles_of(near.select(F.explode(F.array("a", "b")).alias("id")))
         links = _compare(near, full, _linked, "a long, b long")
@@ -223,18 +224,44 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         merged = connected(edges).select(F.col("id").alias("root"), F.col("root").alias("to"))
         renamed = lambda df: df.join(merged, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
         roots, members = materialize(renamed(roots)), renamed(members)
+        remove(spark, f"{work}/near{upto}")
         seen, upto = upto, upto * 8
-    least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
-    groups = firsts.join(roots.join(least, "root").select("id", "component_id"), "id", "left") \
-                   .select("set_key", F.coalesce("component_id", "id").alias("component_id"))
-    out = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    rooted = sets.select("id", "least").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = rooted.select("id", "root").join(rooted.groupBy("root").agg(F.min("least").alias("least")), "root")
+    out = sketches.select("doc_id", "row", "n", "id").join(groups.select("id", "least"), "id", "left")
+    component = F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id"))
+    kept = F.when(F.col("id").isNull(), True).when(F.col("least.doc_id").isNull(), F.col("row") == F.col("least.row")) \
+            .otherwise(F.col("doc_id").eqNullSafe(F.col("least.doc_id")))
+    return out.select("doc_id", "row", F.col("n").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar sets of shingles.
+
+    Words are split at white space with A-Z lower-cased.  A document's set has its distinct runs
+    of five words, or its whole sequence if that is shorter.  Documents are linked if the
+    intersection of their sets is at least three quarters of the union.
+
+    Equal sets, told by a 64-bit digest, are reduced to one before anything is compared.  Sets
+    that share a band of registers are then compared with the first of their band in a hashed
+    order, and linked ones merged; only bands that still hold different components go on, with
+    about eight times as many firsts each round, until none is left that has not been compared.
+    So a large group of copies costs a comparison each, and no band is cut short.  Pairs whose
+    bitmaps show that too few shingles can be common are skipped.
+
+    Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (whether that
+    is the document's own).  Null and texts without words have no shingles and form groups of
+    their own.  Repeated rows fall into one group, and different texts under one doc_id are
+    compared each for itself.  A group of rows without doc_id has no component_id and keeps one
+    of its texts.  An empty table gives no rows.
+    """
+    return _grouped(docs).drop("row")
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps: one document of each group.
 
-    Rows that share a doc_id count as one document and stay or go together.
+    Rows that share both doc_id and text count as one document and stay or go together.
     """
-    return without(docs, docs["doc_id"], near_duplicates(docs).where("not kept").select("doc_id"))
+    row = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["doc_id"].cast("long"), docs["text"]).alias("row"))
+    return without(docs, row, _grouped(docs).where("not kept").select(F.struct("doc_id", "row")))

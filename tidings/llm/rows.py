@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.session import materialize, new_work_dir
+from tidings.session import hadoop_fs, materialize, new_work_dir
 
 #: Keys up to this many are broadcast (some 40 bytes each in memory); more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
@@ -30,19 +30,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return materialize(best.repartition(spread))
 
 
-def without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not among those of ``gone`` (one column, nulls match nothing).
+def counted(keys: DataFrame) -> DataFrame:
+    """``keys`` from a table of their own, to be broadcast if their number allows it.
 
-    The keys are written and counted first: few enough are broadcast, so the texts stay in place.
+    So texts that are joined with few enough keys stay where they are.
     """
-    path = new_work_dir(docs.sparkSession, "removed")
-    gone.toDF("removed_key").distinct().write.parquet(path)
-    keys = docs.sparkSession.read.parquet(path)
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    path = new_work_dir(keys.sparkSession, "keys")
+    keys.write.parquet(path)
+    keys = keys.sparkSession.read.schema(keys.schema).parquet(path)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not among those of ``gone`` (one column, nulls match nothing)."""
+    keys = counted(gone.toDF("removed_key").distinct())
     return docs.join(keys, key == keys["removed_key"], "left_anti")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that the same run wrote below its own work folder and reads no more."""
+    fs, place = hadoop_fs(spark, path)
+    fs.delete(place, True)
+
+
 def result_schema(rows: DataFrame, carried: str, results: str) -> T.StructType:
     """Schema of ``results`` (as DDL) after the column ``carried`` of ``rows``, whatever its type."""
     return T.StructType([rows.schema[carried], *T.StructType.fromDDL(results).fields])
