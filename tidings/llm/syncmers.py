@@ -2,84 +2,139 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Letters of a k-mer and of the substrings inside it.
-K, INNER = 5, 2
-#: Anchors that a fingerprint keeps of each kind: those with the smallest hashes.
-KEPT = 64
+#: Letters of a k-mer and of the substrings inside it: for words and short texts, and for long texts without words.
+RUN, LONG_RUN = (5, 2), (12, 9)
+#: Least anchors that a fingerprint keeps of each kind, and the share kept of more: those with the smallest hashes.
+KEPT, SHARE = 64, 64
 #: A text of fewer words than the second is also read letter by letter; of fewer than the first, only so.
 FEW, SHORT = 16, 64
+#: Characters from which such a text is read in long runs, and from which only so.
+LONG, VERY_LONG = 256, 1024
+#: Bits of an anchor that hold its place, below one bit that tells two texts apart; later places count as the last.
+PLACE = 24
+#: Places that an anchor may be off the common shift, or this share of the text if that is more.
+SLACK, SLACK_SHARE = 16, 16
+
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def closed_syncmers(letters: Column) -> Column:
+
+def closed_syncmers(letters: Column, run: tuple[int, int] = RUN) -> Column:
     """Start and hash of the k-mers whose least inner substring lies at an edge.
 
     Whether a k-mer is chosen depends on its own letters only, so equal passages give equal
-    anchors wherever they stand.  ``letters`` is an array; one shorter than ``K`` has none.
+    anchors wherever they stand.  ``letters`` is an array; one shorter than a k-mer has none.
     """
-    hashed = F.transform(letters, lambda x: F.xxhash64(x))
+    k, width = run
+    last = k - width
     places = lambda h, length: F.when(F.size(h) >= length, F.sequence(F.lit(0), F.size(h) - length)) \
                                 .otherwise(F.array().cast("array<int>"))
-    both = F.transform(F.array(hashed), lambda h: F.struct(h.alias("h"), F.transform(
-        places(h, INNER), lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(INNER)])).alias("inner")))
+    inner = lambda h: F.struct(h.alias("h"), F.transform(
+        places(h, width), lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(width)])).alias("inner"))
 
     def chosen(x: Column) -> Column:
         h, inner = x["h"], x["inner"]
-        last = K - INNER
         at_edge = lambda i: (F.least(F.get(inner, i), F.get(inner, i + last))
                              <= F.least(*[F.get(inner, i + j) for j in range(1, last)]))
-        return F.transform(F.filter(places(h, K), at_edge), lambda i: F.struct(
-            i.alias("start"), F.xxhash64(*[F.get(h, i + j) for j in range(K)]).alias("hash")))
+        return F.transform(F.filter(places(h, k), at_edge), lambda i: F.struct(
+            i.alias("start"), F.xxhash64(*[F.get(h, i + j) for j in range(k)]).alias("hash")))
+
+    return _let(F.transform(letters, lambda x: F.xxhash64(x)), lambda h: _let(inner(h), chosen))
+
+
+def _packed(hashed: Column, place: Column) -> Column:
+    """An anchor as one number: 38 bits of its hash, a free bit, and its place."""
+    return F.shiftleft(F.shiftrightunsigned(hashed, PLACE + 2), PLACE + 1) + F.least(place, F.lit(2**PLACE - 1))
+
+
+def _hash(anchor: Column) -> Column:
+    return F.shiftright(anchor, PLACE + 1)
 
-    return F.get(F.transform(both, chosen), F.lit(0))
 
+def _place(anchor: Column) -> Column:
+    return anchor.bitwiseAND(F.lit(2**PLACE - 1))
 
-def _smallest(letters: Column) -> Column:
-    hashes = F.transform(closed_syncmers(letters), lambda a: F.shiftrightunsigned(a["hash"], 24))
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, KEPT)
+
+def _different(anchors: Column) -> Column:
+    """The first of each run of sorted anchors with the same hash."""
+    return F.filter(anchors, lambda x, i: (i == 0) | (_hash(x) != _hash(F.get(anchors, i - 1))))
+
+
+def _smallest(letters: Column, run: tuple[int, int] = RUN) -> Column:
+    packed = F.transform(closed_syncmers(letters, run), lambda a: _packed(a["hash"], a["start"]))
+    return _let(_let(F.array_sort(packed), _different),
+                lambda a: F.slice(a, F.lit(1), F.greatest(F.lit(KEPT), F.floor(F.size(a) / SHARE).cast("int"))))
 
 
 def sketch(text: Column) -> Column:
-    """The smallest anchors over words and, for short texts, over single characters.
+    """The anchors with the smallest hashes, and where each first stands, by words and by characters.
 
-    Texts between ``FEW`` and ``SHORT`` words have both kinds, so texts of like length can
-    always be compared.  A text of under ``K`` characters has itself as its one anchor; null
-    counts as empty, which has none.
+    Their number grows with the text.  Texts between ``FEW`` and ``SHORT`` words are read both
+    ways, and those between ``LONG`` and ``VERY_LONG`` characters in short and long runs, so
+    texts of like length can always be compared.  A text of fewer characters than a run has
+    itself as its one anchor; null counts as empty, which has none.
     """
     none = F.array().cast("array<bigint>")
 
     def of(text: Column, words: Column) -> Column:
-        tiny = F.when(F.length(text) > 0, F.array(F.shiftrightunsigned(F.xxhash64(text), 24))).otherwise(none)
+        n = F.length(text)
+        tiny = F.when(n > 0, F.array(_packed(F.xxhash64(text), F.lit(0)))).otherwise(none)
         return F.struct(
             F.when(F.size(words) >= FEW, _smallest(words)).otherwise(none).alias("words"),
-            F.when(F.size(words) >= SHORT, none).when(F.length(text) < K, tiny)
-             .otherwise(_smallest(F.split(text, ""))).alias("letters"))
+            F.when((F.size(words) >= SHORT) | (n >= VERY_LONG), none).when(n < RUN[0], tiny)
+             .otherwise(_smallest(F.split(text, ""))).alias("letters"),
+            F.when((F.size(words) >= SHORT) | (n < LONG), none)
+             .otherwise(_smallest(F.split(text, ""), LONG_RUN)).alias("runs"))
 
     text = F.coalesce(text, F.lit(""))
-    both = F.array(F.struct(text.alias("t"), F.split(F.trim(text), r"\s+").alias("w")))
-    return F.get(F.transform(both, lambda x: of(x["t"], x["w"])), F.lit(0))
+    return _let(F.struct(text.alias("t"), F.split(F.trim(text), r"\s+").alias("w")), lambda x: of(x["t"], x["w"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1; two without any are alike."""
+    """Estimated share of anchors that two sketches have in common and in the same order, 0 to 1.
+
+    Common anchors count if their places differ by about the median shift, so a passage that
+    moved as a whole with its text still counts and one that changed places with another does
+    not.  Two sketches without anchors are alike.
+    """
 
     def share(x: Column, y: Column) -> Column:
-        least = F.slice(F.array_sort(F.array_union(x, y)), 1, KEPT)
-        return F.size(F.array_intersect(F.array_intersect(least, x), y)) / F.size(least)
+        most = F.greatest(F.lit(KEPT), F.least(F.size(x), F.size(y)))
+        slack = F.greatest(F.lit(SLACK), F.array_max(F.transform(x, _place)) / SLACK_SHARE)
+        merged = F.array_sort(F.concat(x, F.transform(y, lambda v: v + F.lit(2**PLACE))))
+
+        def shifts(m: Column, last: Column) -> Column:
+            """Shift of each anchor of both texts, up to the last hash that both sketches cover."""
+            twin = lambda v, i: F.when((_hash(v) == _hash(F.get(m, i + 1))) & (_hash(v) <= last),
+                                       _place(v) - _place(F.get(m, i + 1)))
+            return F.array_sort(F.array_compact(F.transform(m, twin)))
+
+        def counted(m: Column) -> Column:
+            return _let(F.slice(_different(m), F.lit(1), most), lambda least: _let(
+                shifts(m, _hash(F.element_at(least, -1))),
+                lambda s: F.size(F.filter(s, lambda v: F.abs(v - F.get(s, F.floor(F.size(s) / 2).cast("int"))) <= slack))
+                / F.size(least)))
+
+        return _let(merged, counted)
 
-    letters = (F.size(a["letters"]) > 0) & (F.size(b["letters"]) > 0)
-    words = (F.size(a["words"]) > 0) & (F.size(b["words"]) > 0)
-    return F.when(a == b, 1.0).when(letters, share(a["letters"], b["letters"])) \
-            .when(words, share(a["words"], b["words"])).otherwise(0.0)
+    found = F.when(a == b, 1.0)
+    for kind in ("letters", "runs", "words"):
+        found = found.when((F.size(a[kind]) > 0) & (F.size(b[kind]) > 0), share(a[kind], b[kind]))
+    return found.otherwise(0.0)
 
 
 def as_text(anchors: Column) -> Column:
-    """A sketch as a string: hexadecimal anchors, words before letters."""
-    part = lambda kind: F.array_join(F.transform(anchors[kind], lambda x: F.hex(x)), ".")
-    return F.concat(part("words"), F.lit("/"), part("letters"))
+    """A sketch as a string of hexadecimal anchors: words, then characters in short and in long runs."""
+    return F.concat_ws("/", *[F.array_join(F.transform(anchors[kind], lambda x: F.hex(x)), ".")
+                              for kind in ("words", "letters", "runs")])
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
