@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.time import day_of_timestamp
 from tidings.operators.streaks import longest_failure_streaks
+from tidings.sources.runlog import output_lines
 
 STEPS = ("update", "upgrade", "cleanup")
 
@@ -42,6 +43,19 @@ def step_outcomes(run_steps: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(run_steps: DataFrame) -> DataFrame:
+    """Failed steps by the last line of their output that begins with "Error: ", null if none does.
+
+    Returns step, cause, failures, hosts, first_at and last_at.
+    """
+    errors = F.filter(output_lines(F.col("output")), lambda line: line.startswith("Error: "))
+    cause = F.regexp_replace(F.get(F.reverse(errors), F.lit(0)), r"\r\z", "").alias("cause")
+    steps = run_steps.where(failed()).select("run_id", "step", "host", "started_at", cause).distinct()
+    return steps.groupBy("step", "cause").agg(
+        F.count("*").alias("failures"), F.countDistinct("host").alias("hosts"),
+        F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"))
+
+
 def step_failure_rates(run_steps: DataFrame) -> DataFrame:
     """Per (host, step): runs, failed runs and their ratio."""
     steps = distinct_steps(run_steps)

@@ -23,7 +23,7 @@ from tidings.functions.render import json_payload
 from tidings.functions.text import DEFAULT_KEYWORDS, normalize_sender
 from tidings.functions.time import local_text, unix_seconds
 from tidings.ml.outage import outage_text_classifier as classify_outages
-from tidings.operators import fleet, history, insights, notices, outages, quality, runs, sections, upgrades
+from tidings.operators import fleet, history, insights, notices, outages, quality, runs, search, sections, upgrades
 from tidings.operators.arrivals import late_arrivals as lateness
 from tidings.operators.filters import (
     distinct_messages,
@@ -53,6 +53,7 @@ from tidings.sources.store import (
 )
 from tidings.sources.runlog import scan_run_output as split_output
 from tidings.streaming import feeds
+from tidings.streaming import notices as notice_streams
 from tidings.streaming.alerts import StreamAlerts, event_clock
 from tidings.streaming.sources import message_stream, run_steps_stream, run_to_end
 
@@ -401,6 +402,18 @@ def planned_outages(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS)
     return outages.planned_outages(alert_plans.matching_messages(read_store(spark, tables).message, cfg.keywords))
 
 
+def monthly_outage_time(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Minutes a month that each place is announced to be without supply."""
+    return outages.monthly_outage_time(planned_outages(spark, tables, cfg))
+
+
+def ranked_search(spark: SparkSession, tables: str, query: str = "water supply restored ward 27") -> DataFrame:
+    """Received messages with any word of ``query`` and their relevance, from a stored word index."""
+    work = new_work_dir(spark, "ranked_search")
+    search.extend_index(non_empty_text(inbound_only(read_store(spark, tables).message)), work)
+    return search.search_index(spark, work, query)
+
+
 def misspelt_keywords(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
     """Messages that miss every keyword by one typing mistake."""
     received = non_empty_text(inbound_only(read_store(spark, tables).message))
@@ -526,6 +539,11 @@ def step_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
     return runs.step_failure_rates(_steps(spark, tables))
 
 
+def failure_causes(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors that failed steps reported, with the machines affected."""
+    return runs.failure_causes(_steps(spark, tables))
+
+
 def failure_streaks(spark: SparkSession, tables: str) -> DataFrame:
     return runs.failure_streaks(_steps(spark, tables))
 
@@ -576,6 +594,23 @@ def stream_search(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -
     return spark.read.parquet(f"{work}/out")
 
 
+def _stream_notices(spark: SparkSession, tables: str, cfg: RunConfig, name: str) -> str:
+    work = cfg.work(spark, name)
+    run_to_end(notice_streams.start_notice_stream(message_stream(spark, table_path(tables, "message")), read_store(spark, tables),
+                                                  cfg.keywords, work, f"{work}/checkpoint"))
+    return work
+
+
+def outage_episodes(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Bursts of notices from one sender, each read as one outage."""
+    return notice_streams.outage_episodes(spark, _stream_notices(spark, tables, cfg, "outage_episodes"))
+
+
+def unanswered_outages(spark: SparkSession, tables: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """Announced outages that their sender has not reported as restored a day after the planned end."""
+    return notice_streams.unanswered_outages(spark, _stream_notices(spark, tables, cfg, "unanswered_outages"))
+
+
 def stream_step_failures(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_dir(spark, "stream_step_failures")
     stream = run_steps_stream(spark, table_path(tables, "run_steps"))
