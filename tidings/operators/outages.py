@@ -45,7 +45,7 @@ def announcements(messages: DataFrame, *carry: str) -> DataFrame:
         *[F.regexp_extract(part, f"(?s){_DATE_FIRST}$", k).alias(name) for k, name in ((3, "h1"), (4, "m1"), (5, "h2"), (6, "m2"), (1, "day"), (2, "month"))]))
     found = dated.select("message_id", *carry, day_of_seconds(unix_seconds("date_ns")).alias("sent"),
                          F.explode(F.array_distinct(F.concat(place_first, date_first))).alias("a")).where("a.place != ''")
-    number = lambda name: F.col(f"a.{name}").cast("int")
+    number = lambda name: F.col(f"a.{name}").try_cast("int")
     timed = found.where((number("h1") < 24) & (number("h2") < 24) & (number("m1") < 60) & (number("m2") < 60)) \
                  .withColumn("date", _date_from(F.col("a.day"), F.col("a.month"), F.col("sent"))).where("date is not null")
     start, end = (number(f"h{k}") * 3600 + number(f"m{k}") * 60 for k in (1, 2))
