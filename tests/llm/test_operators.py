@@ -2,8 +2,10 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -76,6 +78,18 @@ def test_pieces_equal_the_library_and_round_trip(odd, empty):
     assert pieces.encode_pieces(empty, path).count() == 0
 
 
+def test_new_words_take_little_memory():
+    merger = pieces.Merger(Path(vocabulary("piece_bpe_32k.model")).read_bytes())
+    words = {f" {w}{i}" for i, w in enumerate(prose(4, 30_000).split())}
+    tracemalloc.start()
+    try:
+        merger.learn(words)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 130 * len(words) and peak < 300 * len(words)
+
+
 def test_fingerprints(odd, empty):
     rows = by_id(fingerprint_edits(odd.where("doc_id is not null")))
     assert rows[0].fingerprint == rows[1].fingerprint == rows[13].fingerprint != rows[2].fingerprint

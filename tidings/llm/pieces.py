@@ -61,7 +61,8 @@ class Merger:
         self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()], np.int32)
         self.merged = np.array([pairs[k][1] for k in self.keys.tolist()], np.int32)
         self.name = [str(i) for i in range(len(pieces))]
-        self.known: dict[str, tuple[str, str]] = {}
+        self.known: dict[str, str] = {}
+        self.changed: dict[str, str] = {}
 
     def _ids(self, symbols: list[int], word: str) -> list[int]:
         """Pieces as they are; characters that are no piece as their bytes."""
@@ -108,16 +109,6 @@ class Merger:
         found = np.minimum(np.searchsorted(self.keys, want), len(self.keys) - 1)
         return np.where(self.keys[found] == want, self.ranks[found] * WIDTH + at, _NONE).astype(np.int32)
 
-    def merge_all(self, words: list[str]) -> list[list[int]]:
-        """``merge`` for many words: each round merges the best pair of every word of a block."""
-        out: list[list[int]] = [[]] * len(words)
-        by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for at in range(0, len(words), ROWS):
-            block = by_length[at:at + ROWS]
-            for i, symbols in zip(block, self._merge_block([words[i] for i in block])):
-                out[i] = self._ids(symbols, words[i])
-        return out
-
     def _merge_block(self, words: list[str]) -> list[list[int]]:
         """Symbols by position and word, so that each step works on whole rows of words."""
         length = np.fromiter(map(len, words), np.int64, len(words))
@@ -163,18 +154,27 @@ class Merger:
         return "".join(out)
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words and hold each against the library, which sees them as a text of their own."""
+        """Encode new words and hold each against the library, which sees them as a text of their own.
+
+        A word is remembered with its ids in one string, and with its decoding only if that is
+        another text.  Lists of ids, which take far more memory, exist for one block at a time.
+        """
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = list(words.difference(self.known))
-        short = [w for w in new if len(w) <= WIDTH]
-        ids = dict(zip(short, self.merge_all(short))) if short else {}
-        ids.update((w, self.merge(w)) for w in new if len(w) > WIDTH)
-        # The library puts one space before a text, so the word is given without its first.
-        for word, theirs in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):
-            if word != " " and theirs != ids[word]:
-                raise ValueError(f"merging {word!r} gives {ids[word]}, the library {theirs}")
-        self.known.update((w, (" ".join([self.name[i] for i in ids[w]]), self.decode(ids[w]))) for w in new)
+            self.changed.clear()
+        new = sorted(words.difference(self.known), key=len)  # words of a block are about equally long
+        for at in range(0, len(new), ROWS):
+            block = new[at:at + ROWS]
+            short = [w for w in block if len(w) <= WIDTH]
+            merged = [self._ids(symbols, w) for symbols, w in zip(self._merge_block(short), short)] if short else []
+            merged += [self.merge(w) for w in block[len(short):]]
+            # The library puts one space before a text, so the word is given without its first.
+            for word, ids, theirs in zip(block, merged, self.library.encode([w[1:] for w in block], num_threads=1)):
+                if word != " " and theirs != ids:
+                    raise ValueError(f"merging {word!r} gives {ids}, the library {theirs}")
+                self.known[word] = " ".join([self.name[i] for i in ids])
+                if (decoded := self.decode(ids)) != word:
+                    self.changed[word] = decoded
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """Each text's ids, as decimal numbers joined by spaces and with the end id, and its decoding."""
@@ -187,8 +187,8 @@ class Merger:
                 split.append([" " + w for w in text.split(" ")] if text else [])
         self.learn({w for words in split for w in words})
         for words in split:
-            found = [self.known[w] for w in words]
-            yield " ".join([*(f[0] for f in found), str(self.end)]), "".join(f[1] for f in found)[1:]
+            ids = " ".join([*map(self.known.__getitem__, words), str(self.end)])
+            yield ids, "".join([self.changed.get(w, w) for w in words] if self.changed else words)[1:]
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
