@@ -15,7 +15,7 @@ from tidings import schemas
 from tidings.functions.text import DEFAULT_KEYWORDS
 from tidings.operators.outages import monthly_outage_time, outage_episodes
 from tidings.operators.runs import failure_causes
-from tidings.operators.search import extend_index, search_index
+from tidings.operators.search import count_words, extend_index, search_index
 from tidings.sources.store import scan_messages
 from tidings.streaming import notices
 from tidings.streaming.sources import message_stream, run_to_end
@@ -55,6 +55,17 @@ def test_search_equals_a_scan_however_the_index_was_loaded(spark, scratch):
     assert re.search(r"PartitionFilters: \[[^\]]*part#", plan)
 
 
+def test_words_are_counted_within_their_own_row(spark):
+    draw = random.Random(5)
+    texts = {i: draw.choices(["ward", "gas", "é", "27"], k=i) for i in range(12)}
+    rows = spark.createDataFrame([(i, w, len(w)) for i, w in texts.items()], "message_id long, words array<string>, n_words int")
+    found = count_words(rows)
+    assert sorted((r.message_id, r.word, r.times, r.n_words) for r in found.collect()) == \
+        sorted((i, w, n, len(words)) for i, words in texts.items() for w, n in Counter(words).items())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_monthly_outage_time_counts_a_minute_once(spark):
     draw, start = random.Random(2), datetime(2024, 1, 30)
     rows = []

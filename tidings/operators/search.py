@@ -26,6 +26,20 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(fold_ascii(text), _BETWEEN), lambda w: w != "")
 
 
+def count_words(messages: DataFrame) -> DataFrame:
+    """Each different word of a message (message_id, words, n_words) and how often it occurs there.
+
+    Equal words stand together once a message's words are sorted, so each row is counted by itself.
+    """
+    ordered = messages.select("message_id", "n_words", F.array_sort("words").alias("ordered"))
+    begins = F.filter(F.sequence(F.lit(0), F.size("ordered") - 1),
+                      lambda i: (i < F.size("ordered")) & ((i == 0) | (F.get("ordered", i) != F.get("ordered", i - 1))))
+    found = F.transform("begins", lambda at, i: F.struct(
+        F.get("ordered", at).alias("word"),
+        (F.coalesce(F.get("begins", i + 1), F.size("ordered")) - at).cast("long").alias("times")))
+    return ordered.withColumn("begins", begins).select("message_id", "n_words", F.inline(found))
+
+
 def _part(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(PARTS))
 
@@ -33,18 +47,17 @@ def _part(word: Column) -> Column:
 def extend_index(messages: DataFrame, root: str) -> None:
     """Add the ``messages`` (message_id, text) that the index at ``root`` does not have yet.
 
-    The words are written before the messages.  A load that fails in between is not searched,
-    and the next one takes its place.
+    A message's words are counted in its own row, and the tasks that write are dealt by size, so a
+    task's memory does not grow with the load.  The words are written before the messages.  A load
+    that fails in between is not searched, and the next one takes its place.
     """
     spark = messages.sparkSession
     load = next_value(spark, f"{root}/messages", "load")
     known = read_partitions(spark, f"{root}/messages", _MESSAGES, "load").select("message_id")
     new = distinct_messages(messages.select("message_id", "text")).join(known, "message_id", "left_anti")
     split = new.withColumn("words", words_of(F.col("text"))).withColumn("n_words", F.size("words"))
-    counted = split.select("message_id", "n_words", F.explode("words").alias("word")) \
-                   .groupBy("word", "message_id", "n_words").agg(F.count("*").alias("times"))
-    counted.withColumn("part", _part(F.col("word"))).withColumn("load", F.lit(load).cast("long")) \
-           .repartition("part", F.pmod("message_id", F.lit(8))) \
+    count_words(split).select("word", "message_id", "n_words", "times", _part(F.col("word")).alias("part"), F.lit(load).cast("long").alias("load")) \
+           .hint("rebalance", "part") \
            .write.mode("overwrite").partitionBy("part", "load").option("partitionOverwriteMode", "dynamic").parquet(f"{root}/words")
     replace_partition(split.select("message_id", "text", "n_words"), f"{root}/messages", "load", load)
 
