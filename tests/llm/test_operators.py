@@ -251,6 +251,26 @@ def test_network_gradients(spark):
         net.weights[name][at] = old
 
 
+def test_toxicity_training_holds_only_inputs_with_evidence(spark, monkeypatch):
+    # Made-up texts: long clean ones with a few words that toxic ones share.
+    rows = [(i, "awful nasty words", 1) if i % 2 else (i, " ".join(f"calm{i}x{j}" for j in range(3000)), 0) for i in range(40)]
+    docs, held = spark.createDataFrame(rows, "doc_id long, text string, toxic int"), []
+    monkeypatch.setattr(toxicity.Network, "fit", lambda self, *given: held.extend(given))
+    toxicity.train(docs, docs)
+    arrays = [a for x in held for a in ([x] if isinstance(x, np.ndarray) else vars(x).values())]
+    assert len(held[-1]) == 20 + 20 * 125 and held[-1].sum() == 20
+    assert sum(a.nbytes for a in arrays) < 40 * len(held[-1])  # all inputs of a window take 384 bytes
+
+
+def test_windows_give_back_their_inputs():
+    x = np.zeros((3, toxicity.WINDOW, toxicity.INPUTS), np.float32)
+    x[0, 4, 1], x[2, 0], x[2, 31, 2] = 2, (1, 0, 3), 5
+    window, cell = np.nonzero(x.reshape(3, -1))
+    held = toxicity.Windows(np.array([0, 1, 1, 4]), cell, x.reshape(3, -1)[window, cell], np.array([5, 0, 32]))
+    got, real = held.pick(np.array([2, 1, 0, 2]))
+    assert (got.transpose(1, 0, 2) == x[[2, 1, 0, 2]]).all() and real.sum(0).tolist() == [32, 0, 5, 32]
+
+
 def test_models_on_held_out_documents(spark, data_root, odd, empty):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).select("doc_id", "toxic")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,30 @@ class Evidence:
         return out
 
 
+@dataclass
+class Windows:
+    """Inputs of many windows, of which most are 0: window i has ``value[first[i]:first[i + 1]]`` at ``cell``."""
+
+    first: np.ndarray
+    cell: np.ndarray
+    value: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Windows:
+        cells, inputs = table["cells"], table["inputs"]
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(cells).to_numpy())])
+        return cls(first, pc.list_flatten(cells).to_numpy(), pc.list_flatten(inputs).to_numpy(), table["length"].to_numpy())
+
+    def pick(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All inputs (step, window, input) of some windows, and which steps are words."""
+        size = self.first[window + 1] - self.first[window]
+        at = np.repeat(self.first[window] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        x = np.zeros((len(window), WINDOW * INPUTS), np.float32)
+        x[np.repeat(np.arange(len(window)), size), self.cell[at]] = self.value[at]
+        return x.reshape(-1, WINDOW, INPUTS).transpose(1, 0, 2), np.arange(WINDOW)[:, None] < self.length[window]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -129,7 +154,7 @@ class Network:
             carry[side] = d_after - live * z + d_hidden @ w[side + "h"].T
         return grad
 
-    def fit(self, x: np.ndarray, real: np.ndarray, label: np.ndarray, steps: int = 1500, rate: float = 0.01) -> None:
+    def fit(self, windows: Windows, label: np.ndarray, steps: int = 1500, rate: float = 0.01) -> None:
         """Adam over shuffled batches of windows, each seen once at least."""
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second, step, rng = {k: np.zeros_like(v) for k, v in self.weights.items()}, 0, np.random.default_rng(1)
@@ -138,7 +163,7 @@ class Network:
             order = rng.permutation(len(label))
             for at in range(0, len(order), 128):
                 pick, step = order[at:at + 128], step + 1
-                for k, g in self.gradients(x[:, pick], real[:, pick], label[pick]).items():
+                for k, g in self.gradients(*windows.pick(pick), label[pick]).items():
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.99 * second[k] + 0.01 * g * g
                     self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
@@ -190,9 +215,13 @@ def _training_windows(evidence: Evidence):
             strength = x.sum((0, 2))
             best = np.lexsort((-strength, doc))[np.searchsorted(doc, np.arange(len(toxic)))]
             pick = np.concatenate([best[toxic == 1], np.flatnonzero(toxic[doc] == 0)])
+            flat = x[:, pick].transpose(1, 0, 2).reshape(len(pick), WINDOW * INPUTS)
+            window, cell = np.nonzero(flat)
+            begin = np.searchsorted(window, np.arange(len(pick) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[:, i].tobytes() for i in pick], pa.binary()), pa.array(real[:, pick].sum(0).astype(np.int32)),
-                 pa.array(toxic[doc[pick]].astype(np.int32))], ["inputs", "length", "toxic"])
+                [pa.ListArray.from_arrays(begin, cell.astype(np.int16)), pa.ListArray.from_arrays(begin, flat[window, cell]),
+                 pa.array(real[:, pick].sum(0).astype(np.int32)), pa.array(toxic[doc[pick]].astype(np.int32))],
+                ["cells", "inputs", "length", "toxic"])
 
     return run
 
@@ -201,7 +230,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, Network]:
     """Fit on at most ``SAMPLE`` of the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     Spark counts the features and cuts the windows; only the strongest features and the windows'
-    few inputs reach the driver, where the small network is trained.
+    few inputs other than 0 reach the driver, where the small network is trained.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), SAMPLE).withColumnRenamed("label", "toxic")
     totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
@@ -215,12 +244,11 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, Network]:
     key = kept["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
     evidence = Evidence(key[order], kept["toxic"].to_numpy(np.int64)[order], kept["clean"].to_numpy(np.int64)[order], rate)
-    windows = sample.mapInArrow(_training_windows(evidence), "inputs binary, length int, toxic int").toPandas()
+    windows = sample.mapInArrow(_training_windows(evidence),
+                                "cells array<short>, inputs array<float>, length int, toxic int").toArrow()
     network = Network()
     if len(windows):
-        x = np.frombuffer(b"".join(windows["inputs"]), np.float32).reshape(-1, WINDOW, INPUTS).transpose(1, 0, 2)
-        real = np.arange(WINDOW)[:, None] < windows["length"].to_numpy()
-        network.fit(x, real, windows["toxic"].to_numpy(np.float32))
+        network.fit(Windows.of(windows), windows["toxic"].to_numpy().astype(np.float32))
     return evidence, network
 
 
