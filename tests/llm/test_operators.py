@@ -8,6 +8,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tidings.llm.licenses import KNOWN, find_licenses
 from tidings.llm.near_duplicates import deduplicate, near_duplicates
 from tidings.llm.shards import shard_by_bytes
 from tidings.llm.syncmers import fingerprint_edits
+from tidings.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, part string, id long, root long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -262,6 +264,19 @@ def test_toxicity_training_holds_only_inputs_with_evidence(spark, monkeypatch):
     assert sum(a.nbytes for a in arrays) < 40 * len(held[-1])  # all inputs of a window take 384 bytes
 
 
+def test_word_features_need_little_memory_at_once():
+    text = pa.array([" ".join(f"word{i}" for i in range(100_000))])
+    words = split_words(text)
+    evidence = toxicity.Evidence(words.key[:1000].copy(), np.full(1000, 9), np.full(1000, 3), 0.1)
+    evidence.key.sort()
+    tracemalloc.start()
+    got = evidence.inputs(words, np.arange(100_000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    assert (got[50_000:50_010] == evidence.inputs(words, np.arange(50_000, 50_010))).all() and (got[:1000, 0] > 0).all()
+
+
 def test_windows_give_back_their_inputs():
     x = np.zeros((3, toxicity.WINDOW, toxicity.INPUTS), np.float32)
     x[0, 4, 1], x[2, 0], x[2, 31, 2] = 2, (1, 0, 3), 5

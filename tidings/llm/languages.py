@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.rows import labelled_sample, result_schema
-from tidings.llm.words import Words, distinct, slices, split_words, word_features
+from tidings.llm.words import BLOCK, Words, distinct, parts, slices, split_words, word_features
 
 #: Words of a chain, and those of a training piece; documents that the model is fitted on at most.
 CHAIN, PIECE, SAMPLE = 64, 16, 1500
@@ -31,8 +31,8 @@ class Field:
         """Scores of words for each language: the sum of their features' weights."""
         if not len(index):
             return np.zeros((0, len(self.languages)), np.float32)
-        feature, first = word_features(words, index, RUNS)
-        return np.add.reduceat(self.feature[feature % np.uint64(WEIGHTS)], first[:-1], axis=0)
+        found = (word_features(words, part, RUNS) for part in parts(index))
+        return np.concatenate([np.add.reduceat(self.feature[feature % np.uint64(WEIGHTS)], first[:-1], axis=0) for feature, first in found])
 
 
 def marginals(score: np.ndarray, transition: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ def marginals(score: np.ndarray, transition: np.ndarray, real: np.ndarray) -> tu
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document cut into pieces, as the features of their words."""
-    for batch in slices(batches):
+    for batch in slices(batches, limit=BLOCK // 4):  # the features take some 100 times a text's bytes
         words = split_words(batch.column("text"))
         number = -(-words.counts() // PIECE)
         doc = np.repeat(np.arange(len(number)), number)

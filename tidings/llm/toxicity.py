@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.rows import labelled_sample, result_schema
-from tidings.llm.words import Words, distinct, slices, split_words, word_features
+from tidings.llm.words import BLOCK, Words, distinct, parts, slices, split_words, word_features
 
 #: Words of a window, and how far the next one begins after it.
 WINDOW, STEP = 32, 24
@@ -39,6 +39,10 @@ class Evidence:
         ``label`` gives the labels of the sample documents that the words come from; their own
         share in the counts is then left out.
         """
+        labels = [None] * len(parts(index)) if label is None else parts(label)
+        return np.concatenate([self._inputs(words, *part) for part in zip(parts(index), labels)])
+
+    def _inputs(self, words: Words, index: np.ndarray, label: np.ndarray | None) -> np.ndarray:
         feature, first = word_features(words, index, RUNS)
         found = np.zeros(len(feature), np.float32)
         if len(self.key):
@@ -185,7 +189,7 @@ def _layout(words: Words, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarra
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=BLOCK // 2):  # the features take some 50 times a text's bytes
         words = split_words(batch.column("text"))
         index, inverse = distinct(words)
         pair = np.unique(words.documents() * len(index) + inverse)  # a word counts once a document

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes hashed at once; also the text bytes of one slice of a batch.
 BLOCK = 1 << 20
+#: Words whose features are made at once; each takes about a kilobyte meanwhile.
+PART = 1 << 14
 _RATIO = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
 
@@ -142,12 +144,21 @@ def distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return index, inverse
 
 
+def parts(values: np.ndarray) -> list[np.ndarray]:
+    """``values``, one a word, cut so that a part's features need little memory; one part at least."""
+    return [values[k:k + PART] for k in range(0, max(len(values), 1), PART)]
+
+
 def word_features(words: Words, index: np.ndarray, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of the words at ``index``: the word itself, then its runs of ``sizes`` bytes.
 
     Runs also cover a mark before and after the word, so they tell beginnings and ends from
     inner parts.  Returns the features word by word, and where each word's begin.
     """
+    if len(index) > PART:
+        found = [word_features(words, part, sizes) for part in parts(index)]
+        widths = np.concatenate([np.diff(first) for _, first in found])
+        return np.concatenate([feature for feature, _ in found]), np.concatenate([[0], np.cumsum(widths)])
     length = (words.end - words.start)[index] + 2
     begin = np.concatenate([[0], np.cumsum(length)])
     marked = np.full(begin[-1] + max(sizes), 1, np.uint64)
