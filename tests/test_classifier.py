@@ -35,3 +35,15 @@ def test_catches_spelling_variants(spark, data_root, scratch):
     got = {r.message_id: r.predicted for r in model.score(probe).collect()}
     assert got[1] and got[2] and got[3]
     assert not got[4] and not got[5]
+
+
+def test_texts_are_cut_once(spark, data_root, scratch):
+    msg = spark.read.parquet(os.path.join(data_root, "sf0.001", "message.parquet"))
+    ledger = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger.parquet"))
+    scored = outage_text_classifier(msg, ledger, staging=os.path.join(scratch, "rows"))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "trigrams" not in plan and "norm" not in plan
+    model = train(training_rows(msg, ledger))
+    plain = {r.message_id: r.score for r in model.score(training_rows(msg, ledger)).collect()}
+    got = {r.message_id: r.score for r in scored.collect()}
+    assert got.keys() == plain.keys() and all(abs(got[i] - plain[i]) < 1e-3 for i in got)

@@ -37,6 +37,9 @@ ACCENT_GROUPS = {
 ACCENTED = "".join(ACCENT_GROUPS.values())
 UNACCENTED = "".join(base * len(group) for base, group in ACCENT_GROUPS.items())
 
+#: Hashed features for words, and as many for character trigrams.
+NUM_FEATURES = 1 << 15
+
 
 def normalize_text(text: F.Column) -> F.Column:
     """Lower-case, fold accents, collapse white space and trim."""
@@ -61,20 +64,28 @@ def training_rows(message: DataFrame, ledger_ids: DataFrame, keywords=DEFAULT_KE
     )
 
 
-def build_pipeline(num_features: int = 1 << 15, reg: float = 0.01, max_iter: int = 25) -> Pipeline:
+def count_features(rows: DataFrame) -> DataFrame:
+    """Add ``counts``: how often each hashed word and character trigram occurs in ``norm``."""
     words = RegexTokenizer(inputCol="norm", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     chars = RegexTokenizer(inputCol="norm", outputCol="chars", pattern=".", gaps=False,
                            toLowercase=False)
     trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features)
-    tf_chars = HashingTF(inputCol="trigrams", outputCol="tf_chars", numFeatures=num_features)
-    idf_words = IDF(inputCol="tf_words", outputCol="f_words", minDocFreq=2)
-    idf_chars = IDF(inputCol="tf_chars", outputCol="f_chars", minDocFreq=2)
-    assemble = VectorAssembler(inputCols=["f_words", "f_chars"], outputCol="features")
+    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=NUM_FEATURES)
+    tf_chars = HashingTF(inputCol="trigrams", outputCol="tf_chars", numFeatures=NUM_FEATURES)
+    assemble = VectorAssembler(inputCols=["tf_words", "tf_chars"], outputCol="counts")
+    counted = PipelineModel([words, chars, trigrams, tf_words, tf_chars, assemble]).transform(rows)
+    return counted.drop("words", "chars", "trigrams", "tf_words", "tf_chars")
+
+
+def build_pipeline(reg: float = 0.01, max_iter: int = 25) -> Pipeline:
+    idf = IDF(inputCol="counts", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             maxIter=max_iter)
-    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_chars, idf_words, idf_chars,
-                            assemble, lr])
+    return Pipeline(stages=[idf, lr])
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows if "counts" in rows.columns else count_features(rows)
 
 
 @dataclass
@@ -82,12 +93,11 @@ class OutageModel:
     model: PipelineModel
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """rows with ``norm`` -> message_id, score, predicted (and the input columns kept)."""
-        scored = self.model.transform(rows)
+        """rows with ``norm`` or ``counts`` -> message_id, score, predicted (and the input columns kept)."""
+        scored = self.model.transform(_counted(rows))
         return scored.withColumn("score", _positive(F.col("probability"))) \
             .withColumn("predicted", F.col("prediction") == 1.0) \
-            .drop("words", "chars", "trigrams", "tf_words", "tf_chars", "f_words", "f_chars",
-                  "features", "rawPrediction", "probability", "prediction")
+            .drop("counts", "features", "rawPrediction", "probability", "prediction")
 
 
 def _positive(prob: F.Column) -> F.Column:
@@ -96,8 +106,8 @@ def _positive(prob: F.Column) -> F.Column:
 
 
 def train(rows: DataFrame, **pipeline_args) -> OutageModel:
-    """Fit the pipeline on the training split."""
-    return OutageModel(build_pipeline(**pipeline_args).fit(rows.filter(F.col("split") == "train")))
+    """Fit the pipeline on the training split of rows with ``norm`` or ``counts``."""
+    return OutageModel(build_pipeline(**pipeline_args).fit(_counted(rows.filter(F.col("split") == "train"))))
 
 
 def outage_text_classifier(message: DataFrame, ledger_ids: DataFrame,
@@ -106,12 +116,13 @@ def outage_text_classifier(message: DataFrame, ledger_ids: DataFrame,
 
     Columns: message_id, split, label, keyword_match, score, predicted, and
     ``beyond_keywords`` (predicted an outage notice although the keywords miss it).
-    With ``staging``, the labelled rows are written there first, so the several
-    passes of fitting read a table instead of recomputing the joins.
+    With ``staging``, the labelled rows and their counted features are written there
+    first, so the several passes of fitting and the scoring read a table instead of
+    recomputing the joins and cutting the texts again.
     """
     rows = training_rows(message, ledger_ids, keywords)
     if staging is not None:
-        rows.write.parquet(staging)
+        count_features(rows).drop("text", "norm").write.parquet(staging)
         rows = message.sparkSession.read.parquet(staging)
     model = train(rows)
     scored = model.score(rows)
