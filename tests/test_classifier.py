@@ -37,13 +37,16 @@ def test_catches_spelling_variants(spark, data_root, scratch):
     assert not got[4] and not got[5]
 
 
-def test_texts_are_cut_once(spark, data_root, scratch):
-    msg = spark.read.parquet(os.path.join(data_root, "sf0.001", "message.parquet"))
-    ledger = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger.parquet"))
+def test_texts_are_cut_once(spark, scratch):
+    # Made-up messages: every third one announces an outage.
+    texts = ["Electricity supply will be off in ward {}", "see you at lunch {}", "call me {} times later"]
+    msg = spark.createDataFrame([(i, 0, texts[i % 3].format(i % 7)) for i in range(300)],
+                                "message_id long, is_from_me int, text string")
+    ledger = spark.createDataFrame([(1,)], "message_id long")
     scored = outage_text_classifier(msg, ledger, staging=os.path.join(scratch, "rows"))
-    plan = scored._jdf.queryExecution().optimizedPlan().toString()
-    assert "trigrams" not in plan and "norm" not in plan
-    model = train(training_rows(msg, ledger))
-    plain = {r.message_id: r.score for r in model.score(training_rows(msg, ledger)).collect()}
+    assert not {"text", "norm"} & set(spark.read.parquet(os.path.join(scratch, "rows")).columns)
+    rows = training_rows(msg, ledger)
+    plain = {r.message_id: r.score for r in train(rows).score(rows).collect()}
     got = {r.message_id: r.score for r in scored.collect()}
-    assert got.keys() == plain.keys() and all(abs(got[i] - plain[i]) < 1e-3 for i in got)
+    assert len(got) == 300 and got.keys() == plain.keys()
+    assert all(abs(got[i] - plain[i]) < 1e-3 for i in got)
