@@ -92,6 +92,15 @@ def test_new_words_take_little_memory():
     assert kept < 130 * len(words) and peak < 300 * len(words)
 
 
+def test_rare_words_are_forgotten_and_common_ones_kept():
+    merger = pieces.Merger(Path(vocabulary("piece_bpe_32k.model")).read_bytes())
+    texts = [f"the café {' '.join(f'w{part}x{i}' for i in range(200))} \U0001f9ff{part}" for part in range(8)]
+    for text in [*texts, *texts]:
+        (ids, decoded), = merger.encode([text])
+        assert ids == " ".join(map(str, [*merger.library.encode(text), merger.end])) and decoded == text
+        assert {" the", " café"} <= merger.known.keys() and len(merger.known) < 3 * 202
+
+
 def test_fingerprints(odd, empty):
     rows = by_id(fingerprint_edits(odd.where("doc_id is not null")))
     assert rows[0].fingerprint == rows[1].fingerprint == rows[13].fingerprint != rows[2].fingerprint

@@ -18,13 +18,23 @@ from tidings.llm.words import slices
 #: What the library writes for a space.
 MARK = "▁"
 #: Words that a task remembers before it starts afresh, and the longest one merged in a table.
-MEMORY, WIDTH = 500_000, 32
+MEMORY, WIDTH = 250_000, 32
+#: Calls after which a word that has not been met again is forgotten.
+PATIENCE = 2
 #: Words merged together, and the symbol of a character that the vocabulary lacks.
 ROWS, UNKNOWN = 4096, 2**30
 _WORDS = re.compile(" +[^ ]+| +")
 _NONE = np.int32(2**31 - 1)
 
 
+def _split(text: str) -> list[str]:
+    """The words of a text, each with the spaces before it."""
+    text = text.replace(MARK, " ")
+    if "  " in text or text[:1] == " " or text[-1:] == " ":
+        return _WORDS.findall(" " + text)
+    return [" " + w for w in text.split(" ")] if text else []
+
+
 class Merger:
     """Encodes by merging adjacent symbols, best-scored pair first.
 
@@ -61,12 +71,14 @@ class Merger:
         self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()], np.int32)
         self.merged = np.array([pairs[k][1] for k in self.keys.tolist()], np.int32)
         self.name = [str(i) for i in range(len(pieces))]
+        self.plain = len(pieces)
         self.known: dict[str, str] = {}
         self.changed: dict[str, str] = {}
+        self.once: list[list[str]] = []
 
     def _ids(self, symbols: list[int], word: str) -> list[int]:
         """Pieces as they are; characters that are no piece as their bytes."""
-        if self.text.keys() >= set(symbols):
+        if max(symbols) < self.plain:
             return symbols
         out, at = [], 0
         for s in symbols:
@@ -141,8 +153,10 @@ class Merger:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids as the library decodes them, but for the space added before a text."""
-        if self.text.keys() >= set(ids):
+        try:
             return "".join([self.text[i] for i in ids])
+        except KeyError:  # bytes, or an id without a text
+            pass
         out, pending = [], bytearray()
         for i in [*ids, None]:
             if i in self.byte:
@@ -158,11 +172,20 @@ class Merger:
 
         A word is remembered with its ids in one string, and with its decoding only if that is
         another text.  Lists of ids, which take far more memory, exist for one block at a time.
+        Most words of a text are rare: those that the next ``PATIENCE`` calls do not bring again
+        are forgotten.
         """
         if len(self.known) > MEMORY:
             self.known.clear()
             self.changed.clear()
+            self.once.clear()
+        self.once = [[w for w in rare if w not in words] for rare in self.once]
+        if len(self.once) == PATIENCE:
+            for word in self.once.pop(0):
+                del self.known[word]
+                self.changed.pop(word, None)
         new = sorted(words.difference(self.known), key=len)  # words of a block are about equally long
+        self.once.append(new)
         for at in range(0, len(new), ROWS):
             block = new[at:at + ROWS]
             short = [w for w in block if len(w) <= WIDTH]
@@ -178,17 +201,15 @@ class Merger:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """Each text's ids, as decimal numbers joined by spaces and with the end id, and its decoding."""
-        split = []
+        words: set[str] = set()
         for text in texts:
-            text = text.replace(MARK, " ")
-            if "  " in text or text[:1] == " " or text[-1:] == " ":
-                split.append(_WORDS.findall(" " + text))
-            else:
-                split.append([" " + w for w in text.split(" ")] if text else [])
-        self.learn({w for words in split for w in words})
-        for words in split:
-            ids = " ".join([*map(self.known.__getitem__, words), str(self.end)])
-            yield ids, "".join([self.changed.get(w, w) for w in words] if self.changed else words)[1:]
+            words.update(_split(text))
+        self.learn(words)
+        del words
+        for text in texts:  # cut again, since the words of all texts take far more memory than the texts
+            cut = _split(text)
+            ids = " ".join([*map(self.known.__getitem__, cut), str(self.end)])
+            yield ids, "".join([self.changed.get(w, w) for w in cut] if self.changed else cut)[1:]
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
